@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional minus sign and ASCII digits, nothing else.
-PLAIN_LONG_PATTERN = r"^-?[0-9]+$"
+# An optional minus sign and ASCII digits, nothing else. ``\z`` is the absolute end:
+# ``$`` would also accept a trailing carriage return.
+PLAIN_LONG_PATTERN = r"^-?[0-9]+\z"
 # Optional sign, digits with an optional point (or a point and digits), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Spaces and control characters, U+0000 to U+0020, as Java's number parsers trim them.
 EDGE_CONTROL_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
