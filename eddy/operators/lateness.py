@@ -20,15 +20,19 @@ from eddy.operators.scans import max_before
 
 
 def with_max_before(events: DataFrame, chunk: Column, order: str = "msg_offset",
-                    epoch_ms: str = "epoch_ms") -> DataFrame:
-    """Add ``max_before_ms``: the largest event time of strictly earlier rows (null if none)."""
-    return max_before(events, order, epoch_ms, chunk, name="max_before_ms")
+                    epoch_ms: str = "epoch_ms", seed_ms: Column | None = None) -> DataFrame:
+    """Add ``max_before_ms``: the largest event time of strictly earlier rows (null if none).
+
+    ``seed_ms`` carries the maximum of rows before ``events`` (earlier micro-batches).
+    """
+    return max_before(events, order, epoch_ms, chunk, name="max_before_ms", seed=seed_ms)
 
 
 def watermark_trace(events: DataFrame, chunk: Column, delay_ms: int = 10_000,
-                    order: str = "msg_offset", epoch_ms: str = "epoch_ms") -> DataFrame:
+                    order: str = "msg_offset", epoch_ms: str = "epoch_ms",
+                    seed_ms: Column | None = None) -> DataFrame:
     """Add ``max_ts`` (largest of the epoch and this and earlier event times) and ``watermark``."""
-    traced = with_max_before(events, chunk, order, epoch_ms)
+    traced = with_max_before(events, chunk, order, epoch_ms, seed_ms)
     max_ms = F.greatest(F.lit(0).cast("bigint"), F.col("max_before_ms"), F.col(epoch_ms))
     return traced.withColumn("max_ts", F.timestamp_millis(max_ms)).withColumn(
         "watermark", F.timestamp_millis(max_ms - delay_ms)
@@ -41,12 +45,13 @@ def window_start_ms(epoch_ms: Column, size_ms: int) -> Column:
 
 
 def label_late(events: DataFrame, chunk: Column, size_ms: int = 3_000, delay_ms: int = 10_000,
-               order: str = "msg_offset", epoch_ms: str = "epoch_ms") -> DataFrame:
+               order: str = "msg_offset", epoch_ms: str = "epoch_ms",
+               seed_ms: Column | None = None) -> DataFrame:
     """Add ``window_start``, ``window_end``, ``max_ts_before`` and ``is_late``.
 
     ``max_ts_before`` is the largest of the epoch and the earlier event times.
     """
-    traced = with_max_before(events, chunk, order, epoch_ms)
+    traced = with_max_before(events, chunk, order, epoch_ms, seed_ms)
     start = window_start_ms(F.col(epoch_ms), size_ms)
     m = F.greatest(F.lit(0).cast("bigint"), F.col("max_before_ms"))
     return traced.select(

@@ -66,11 +66,12 @@ def row_numbers(df: DataFrame, keys: list[str], order: list[str | Column], chunk
 
 
 def max_before(df: DataFrame, order: str, value: str, chunk: Column,
-               name: str = "max_before") -> DataFrame:
+               name: str = "max_before", seed: Column | None = None) -> DataFrame:
     """Add ``name``: the largest ``value`` over all strictly earlier rows, of any key.
 
-    ``order`` must be unique. The chunk table (one row per chunk) is the only
-    data that a single task scans.
+    ``order`` must be unique. ``seed`` is the maximum carried in from rows
+    seen before ``df`` (a previous micro-batch). The chunk table (one row per
+    chunk) is the only data that a single task scans.
     """
     base = df.withColumn("_chunk", chunk)
     inner_w = Window.partitionBy("_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -81,4 +82,5 @@ def max_before(df: DataFrame, order: str, value: str, chunk: Column,
         F.col("_chunk").alias("_k_chunk"), F.max("_c_max").over(carry_w).alias("_carry_max")
     )
     joined = inner.join(carry, inner["_chunk"] == carry["_k_chunk"])
-    return joined.select(*df.columns, F.greatest("_carry_max", "_in_max").alias(name))
+    seed = seed if seed is not None else F.lit(None)
+    return joined.select(*df.columns, F.greatest(seed, "_carry_max", "_in_max").alias(name))

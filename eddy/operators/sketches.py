@@ -10,12 +10,18 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Python workers; ship them by value so
+# that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _misra_gries(k: int, item: str):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -295,3 +295,13 @@ EVENT_SESSIONS_PER_KEY_SQL = event_sql("""SELECT key, min(ts) AS session_start,
 TOP_EVENT_KEYS_SQL = event_sql("""SELECT CAST(rank AS INTEGER) AS rank, key, n, n / sum(n) OVER () AS share FROM (
   SELECT key, n, row_number() OVER (ORDER BY n DESC, key) AS rank FROM (SELECT key, count(*) AS n FROM ve GROUP BY key))
   QUALIFY rank <= 20""")
+STREAM_EVENT_SESSIONS_SQL = event_sql(""", ot AS (
+  SELECT * FROM (SELECT *, max(epoch_ms) OVER (ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM ve)
+  WHERE m IS NULL OR epoch_ms > m - 10000)
+SELECT key, min(ts) AS session_start, max(ts) + INTERVAL 5 SECOND AS session_end, count(*) AS n FROM (
+  SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > INTERVAL 5 SECOND THEN 1 ELSE 0 END)
+    OVER (PARTITION BY key ORDER BY ts, msg_offset ROWS UNBOUNDED PRECEDING) AS sid
+  FROM (SELECT *, lag(ts) OVER (PARTITION BY key ORDER BY ts, msg_offset) AS prev FROM ot))
+GROUP BY key, sid""")
+STREAM_DEDUPE_MESSAGES_SQL = """SELECT DISTINCT msg_offset, arrived_at AT TIME ZONE 'UTC' AS arrived_at, line FROM event_feed"""
+STREAM_SPLIT_LATE_SQL = event_sql("SELECT msg_offset, key, ts, window_start, is_late FROM lab2")

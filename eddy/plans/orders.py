@@ -233,3 +233,6 @@ DUPLICATE_ORDER_KEYS_SQL = order_sql("""SELECT coalesce(i.order_id, d.order_id)
   FROM (SELECT order_id, count(*) AS n FROM vi GROUP BY 1) i
   FULL OUTER JOIN (SELECT order_id, count(*) AS n FROM vd GROUP BY 1) d ON i.order_id = d.order_id
   WHERE coalesce(i.n, 0) > 1 OR coalesce(d.n, 0) > 1""")
+STREAM_ORDER_PAIRING_SQL = order_sql("SELECT item_offset, detail_offset, order_id, result FROM pairs")
+ORDER_TOPICS_SQL = order_sql("""SELECT item_offset, 0 AS item_pos, detail_offset, 0 AS detail_pos, order_id, result
+  FROM pairs""")
