@@ -3,9 +3,10 @@
 Feed lines are split like Java's ``String.split``: trailing empty fields are
 dropped, a line made only of separators has no field at all, and an empty
 line has exactly one (empty) field. Spark's ``split`` keeps trailing empty
-fields, so the trailing run of separators is removed first. ``\\z`` anchors at
-the absolute end of the text; ``$`` would also match before a final carriage
-return, which must stay part of the last field.
+fields, so the trailing run of separators is removed first, with ``rtrim``
+for a one-character separator (no regular expression per row). Only the
+separator itself is trimmed: a final carriage return stays part of the last
+field.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ def split_fields(line: Column | str, sep: str = ",") -> Column:
     """Split ``line`` on the literal ``sep``; null stays null."""
     line = F.col(line) if isinstance(line, str) else line
     pattern = re.escape(sep)
-    stripped = F.regexp_replace(line, f"(?:{pattern})+\\z", "")
+    if len(sep) == 1:
+        stripped = F.call_function("rtrim", line, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(line, f"(?:{pattern})+\\z", "")
     return (
         F.when(line.isNull(), F.lit(None).cast("array<string>"))
         .when((stripped == "") & (line != ""), F.array().cast("array<string>"))

@@ -81,10 +81,15 @@ def pair_orders(items: DataFrame, details: DataFrame, pos: str | None = None,
         "_chunk", F.floor(F.unix_micros("_t") / F.lit(chunk_micros)).cast("bigint")
     )
     order = ["_t", "_side", "_off", "_pos"]
+    # The latest item so far: a struct led by the order columns, so max() is the latest.
+    # It is a column of the input so that the scan and the chunk summary below read
+    # the same shuffled data (one exchange, reused).
+    u = u.withColumn(
+        "_item_ord", F.when(F.col("_side") == ITEM, F.struct(*order, F.col("_item").alias("rec")))
+    ).drop("_item")
+    item_ord = F.col("_item_ord")
     w = Window.partitionBy("_key", "_chunk").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # The latest item so far: a struct led by the order columns, so max() is the latest.
-    item_ord = F.when(F.col("_side") == ITEM, F.struct(*order, F.col("_item").alias("rec")))
 
     scanned = u.select(
         "*",
@@ -123,7 +128,7 @@ def pair_orders(items: DataFrame, details: DataFrame, pos: str | None = None,
     )
 
     joined = scanned.join(
-        carry, scanned["_key"].eqNullSafe(carry["_k"]) & (scanned["_chunk"] == carry["_kc"])
+        carry, scanned["_key"].eqNullSafe(carry["_k"]) & scanned["_chunk"].eqNullSafe(carry["_kc"])
     )
     first = F.col("_prev_side_in").isNull()
     prev_side = F.when(first, F.col("_prev_last_side")).otherwise(F.col("_prev_side_in"))
@@ -135,7 +140,7 @@ def pair_orders(items: DataFrame, details: DataFrame, pos: str | None = None,
     detail_pairs = (F.col("_side") == DETAIL) & held
     pairs = joined.filter(item_pairs | detail_pairs).select(
         F.col("_key").alias("order_id"),
-        F.when(F.col("_side") == ITEM, F.col("_item")).otherwise(latest_item).alias("i"),
+        F.when(F.col("_side") == ITEM, F.col("_item_ord.rec")).otherwise(latest_item).alias("i"),
         F.when(F.col("_side") == ITEM, prev_detail).otherwise(F.col("_detail")).alias("d"),
     )
     return pairs.select(

@@ -50,7 +50,7 @@ def running_sums(df: DataFrame, keys: list[str], order: list[str | Column], chun
         *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_chunk").alias("_k_chunk"),
         *[F.coalesce(F.sum(f"_c_{n}").over(carry_w), F.lit(0)).alias(f"_carry_{n}") for n in measures],
     )
-    on = [inner[k].eqNullSafe(carry[f"_k_{k}"]) for k in keys] + [inner["_chunk"] == carry["_k_chunk"]]
+    on = [inner[k].eqNullSafe(carry[f"_k_{k}"]) for k in keys] + [inner["_chunk"].eqNullSafe(carry["_k_chunk"])]
     joined = inner.join(carry, reduce(lambda a, b: a & b, on))
     out = joined.select(
         *df.columns,
@@ -81,6 +81,6 @@ def max_before(df: DataFrame, order: str, value: str, chunk: Column,
     carry = chunks.select(
         F.col("_chunk").alias("_k_chunk"), F.max("_c_max").over(carry_w).alias("_carry_max")
     )
-    joined = inner.join(carry, inner["_chunk"] == carry["_k_chunk"])
+    joined = inner.join(carry, inner["_chunk"].eqNullSafe(carry["_k_chunk"]))
     seed = seed if seed is not None else F.lit(None)
     return joined.select(*df.columns, F.greatest(seed, "_carry_max", "_in_max").alias(name))
