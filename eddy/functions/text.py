@@ -22,7 +22,7 @@ def split_fields(line: Column | str, sep: str = ",") -> Column:
     line = F.col(line) if isinstance(line, str) else line
     pattern = re.escape(sep)
     if len(sep) == 1:
-        stripped = F.call_function("rtrim", line, F.lit(sep))
+        stripped = F.rtrim(line, F.lit(sep))
     else:
         stripped = F.regexp_replace(line, f"(?:{pattern})+\\z", "")
     return (

@@ -6,9 +6,11 @@ one pass yields both the records (``valid``) and the quarantine
 (``rejected``). Lines are split on commas with trailing empty fields dropped.
 
 Feeds deliver at least once: a redelivered message repeats the whole row with
-the same ``msg_offset``. :func:`distinct_messages` keeps one copy; it is a
-grouping on all columns, so copies collapse map-side before the shuffle even
-when one message is repeated very many times.
+the same ``msg_offset``. :func:`distinct_messages` keeps one copy per offset.
+It is an aggregation on the offset, so copies collapse map-side before the
+shuffle even when one message is repeated very many times, and the parsing
+that follows runs after the shuffle, spread over all its partitions whatever
+the layout of the input files.
 """
 
 from __future__ import annotations
@@ -20,9 +22,9 @@ from eddy.functions.parsing import decimal_number, plain_long
 from eddy.functions.text import split_fields, split_lines
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message of an at-least-once feed (copies are whole-row equal)."""
-    return messages.dropDuplicates()
+def distinct_messages(messages: DataFrame, key: str = "msg_offset") -> DataFrame:
+    """One row per message of an at-least-once feed (copies share ``key`` and are equal)."""
+    return messages.dropDuplicates([key])
 
 
 def _reason(line: Column, fields: Column, min_fields: int, checks: list[tuple[Column, str]]) -> Column:

@@ -58,28 +58,38 @@ def tagged_orders(items: DataFrame, details: DataFrame, pos: str | None = None)
     return tag(items, ITEM).unionByName(tag(details, DETAIL))
 
 
-def _py(value):
-    return value.item() if hasattr(value, "item") else value
+PAIR_COLUMNS = [c.split()[0] for c in PAIR_SCHEMA.split(", ")]
+_ROW_FIELDS = ("side", "off", "pos", "t", "a", "price", "b", "c")
 
 
 def _pair_step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply the slot rules to one order id's rows of a micro-batch, in arrival order.
+
+    Groups are small (an order's few messages), so plain Python lists beat
+    per-group pandas sorting and frame building.
+    """
     slots = list(state.get) if state.exists else list(_EMPTY_SLOTS)
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["t", "side", "off", "pos"], kind="stable")
+    chunks = list(pdfs)
+    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    col = {name: rows[name].tolist() for name in _ROW_FIELDS}
+    n = len(col["side"])
+    order = sorted(range(n), key=lambda i: (col["t"][i], col["side"][i], col["off"][i], col["pos"][i]))
     out = []
-    for r in rows.itertuples(index=False):
-        ident = [_py(r.off), _py(r.pos), _py(r.t)]
-        if r.side == ITEM:
+    for i in order:
+        ident = [int(col["off"][i]), int(col["pos"][i]), int(col["t"][i])]
+        if col["side"][i] == ITEM:
             if slots[6]:
-                out.append((key[0], *ident, r.a, _py(r.price), *slots[7:12]))
+                out.append((key[0], *ident, col["a"][i], float(col["price"][i]), *slots[7:12]))
                 slots[6:12] = [False, None, None, None, None, None]
             else:
-                slots[0:6] = [True, *ident, r.a, _py(r.price)]
+                slots[0:6] = [True, *ident, col["a"][i], float(col["price"][i])]
         elif slots[0]:
-            out.append((key[0], *slots[1:6], *ident, r.b, r.c))
+            out.append((key[0], *slots[1:6], *ident, col["b"][i], col["c"][i]))
         else:
-            slots[6:12] = [True, *ident, r.b, r.c]
+            slots[6:12] = [True, *ident, col["b"][i], col["c"][i]]
     state.update(tuple(slots))
-    yield pd.DataFrame(out, columns=[c.split()[0] for c in PAIR_SCHEMA.split(", ")])
+    if out:
+        yield pd.DataFrame.from_records(out, columns=PAIR_COLUMNS)
 
 
 def pair_orders_stream(tagged: DataFrame) -> DataFrame:

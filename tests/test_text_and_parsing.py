@@ -68,7 +68,7 @@ def test_parse_timed_events_plain_integers(spark):
 def test_distinct_messages_keeps_one_copy(spark):
     rows = [(1, "a"), (1, "a"), (2, None), (2, None), (3, "b")]
     df = spark.createDataFrame(rows, "msg_offset long, line string")
-    assert sorted(records.distinct_messages(df).collect()) == sorted({(1, "a"), (2, None), (3, "b")})
+    assert sorted(records.distinct_messages(df).collect(), key=str) == sorted({(1, "a"), (2, None), (3, "b")}, key=str)
 
 
 def test_message_lines_positions(spark):
