@@ -72,22 +72,31 @@ def parse_details(messages: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
+# Epoch milliseconds of 0001-01-02 and of the last millisecond of 9999-12-30:
+# the span a timestamp can hold and be read back by clients in any time zone.
+MIN_EPOCH_MS = -62_135_510_400_000
+MAX_EPOCH_MS = 253_402_214_399_999
+
+
 def parse_timed_events(messages: DataFrame, line: str = "line") -> DataFrame:
     """Add ``key, epoch_ms, ts, reason`` from ``key,epoch_ms`` lines.
 
     The time must be a plain signed 64-bit integer (no sign other than a
     leading minus, no spaces); ``ts`` is that many milliseconds after the epoch.
+    A time outside the years 1 to 9999 cannot be a timestamp and is rejected.
     """
     fields = split_fields(F.col(line))
-    epoch = plain_long(F.get(fields, 1))
-    parsed = messages.withColumn("_fields", fields).withColumn("epoch_ms", epoch)
+    number = plain_long(F.get(fields, 1))
+    epoch = F.when(number.between(MIN_EPOCH_MS, MAX_EPOCH_MS), number)
+    parsed = messages.withColumn("_fields", fields).withColumn("_number", number).withColumn("epoch_ms", epoch)
     return parsed.select(
         *messages.columns,
         F.get(F.col("_fields"), 0).alias("key"),
         F.col("epoch_ms"),
         F.timestamp_millis(F.col("epoch_ms")).alias("ts"),
         _reason(F.col(line), F.col("_fields"), 2,
-                [(F.col("epoch_ms").isNull(), "time not a plain integer")]).alias("reason"),
+                [(F.col("_number").isNull(), "time not a plain integer"),
+                 (F.col("epoch_ms").isNull(), "time out of range")]).alias("reason"),
     )
 
 

@@ -91,3 +91,5 @@ KEYED_SLIDING_SUM_OF_THREE_SQL = """SELECT key, rn, total FROM (
 READINGS_WINDOW_STATS_SQL = """SELECT key, time_bucket(INTERVAL 10 SECOND, arrived_at AT TIME ZONE 'UTC', TIMESTAMP '1970-01-01') AS window_start,
   count(*) AS rows, count(value) AS values, CAST(sum(value) AS BIGINT) AS total, min(value) AS min_value,
   max(value) AS max_value, sum(value) / count(value) AS avg FROM keyed_readings GROUP BY 1, 2"""
+KEYED_SUM_OF_THREE_SQL = _BATCHED + """SELECT key, CAST(batch AS BIGINT) AS batch, CAST(sum(value) AS BIGINT) AS total
+  FROM b GROUP BY key, batch HAVING count(*) = 3"""

@@ -58,10 +58,13 @@ def test_parse_details_keeps_text(spark):
 
 def test_parse_timed_events_plain_integers(spark):
     lines = ["k,1461756862000", "k, 1461756862000", "k,1461756862000\r", "k|1461756862000", "k",
-             "k,1777858463.184e3", ",5", "K,-7,extra", "k,+5", "k,99999999999999999999", None, "k,1777854550"]
+             "k,1777858463.184e3", ",5", "K,-7,extra", "k,+5", "k,99999999999999999999", None, "k,1777854550",
+             "k,9223372036854775807", "k,-62135510400000", "k,-62135596800000"]
     parsed = records.parse_timed_events(_messages(spark, lines)).orderBy("msg_offset").collect()
     valid = {r.msg_offset: (r.key, r.epoch_ms) for r in parsed if r.reason is None}
-    assert valid == {0: ("k", 1461756862000), 6: ("", 5), 7: ("K", -7), 11: ("k", 1777854550)}
+    assert valid == {0: ("k", 1461756862000), 6: ("", 5), 7: ("K", -7), 11: ("k", 1777854550),
+                     13: ("k", -62135510400000)}
+    assert [r.reason for r in parsed if r.msg_offset in (12, 14)] == ["time out of range"] * 2
     assert parsed[0].ts.isoformat() == "2016-04-27T11:34:22"
 
 
