@@ -19,6 +19,16 @@ from pyspark.sql import functions as F
 from eddy.operators.scans import max_before
 
 
+def with_event_time(df: DataFrame, ts: str, delay: str) -> DataFrame:
+    """Declare ``ts`` as the event time with a bounded-disorder watermark of ``delay``.
+
+    The column is cast to TIMESTAMP (a TIMESTAMP_NTZ column is read as UTC
+    wall time by a UTC session). On streams, windowed aggregates then close
+    windows and drop rows older than the watermark; on batches this is a no-op.
+    """
+    return df.withColumn(ts, F.col(ts).cast("timestamp")).withWatermark(ts, delay)
+
+
 def with_max_before(events: DataFrame, chunk: Column, order: str = "msg_offset",
                     epoch_ms: str = "epoch_ms", seed_ms: Column | None = None) -> DataFrame:
     """Add ``max_before_ms``: the largest event time of strictly earlier rows (null if none).

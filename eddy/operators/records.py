@@ -123,3 +123,16 @@ def message_lines(messages: DataFrame, value: str = "line") -> DataFrame:
     return messages.select(*others, F.posexplode(pieces).alias("pos", value)).withColumn(
         "pos", F.col("pos").cast("int")
     )
+
+
+def tokenize(lines: DataFrame, line: str = "line", sep: str = ",", word: str = "word",
+             pos: str = "pos") -> DataFrame:
+    """One row per token of each line, with its position from 0 (other columns kept).
+
+    Splitting follows :func:`eddy.functions.text.split_fields`: no trimming,
+    case folding or normalisation; a line of separators has no token.
+    """
+    others = [c for c in lines.columns if c != line]
+    return lines.select(*others, F.posexplode(split_fields(F.col(line), sep)).alias(pos, word)).withColumn(
+        pos, F.col(pos).cast("int")
+    )

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Functions of this module run inside Python workers; ship them by value so
@@ -45,14 +45,16 @@ def _misra_gries(k: int, item: str):
 def heavy_hitter_counts(df: DataFrame, item: str, k: int) -> DataFrame:
     """``item, n_est, total`` where ``n_est`` undercounts by at most ``total / (k + 1)``.
 
-    ``item`` must be a string column; nulls are ignored.
+    ``item`` must be a string column; nulls are ignored. The summaries are
+    computed once; their merged table (at most ``k`` rows per task) also
+    yields the total.
     """
     items = df.select(F.col(item).cast("string").alias(item)).filter(F.col(item).isNotNull())
     schema = f"`{item}` string, n bigint, rows bigint"
     summaries = items.mapInPandas(_misra_gries(k, item), schema)
-    total = summaries.agg(F.sum("rows")).scalar()
-    estimates = summaries.filter(F.col(item).isNotNull()).groupBy(item).agg(F.sum("n").alias("n_est"))
-    return estimates.withColumn("total", total)
+    merged = summaries.groupBy(item).agg(F.sum("n").alias("n_est"), F.sum("rows").alias("_rows"))
+    with_total = merged.withColumn("total", F.sum("_rows").over(Window.partitionBy()))
+    return with_total.filter(F.col(item).isNotNull()).select(item, "n_est", "total")
 
 
 def distinct_estimate(col: str | Column, lg_k: int = 14) -> Column:

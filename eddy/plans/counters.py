@@ -28,7 +28,7 @@ def _odd_sources(df: DataFrame) -> DataFrame:
 
 def counter_even_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The even values of every source (equal values of different sources stay apart)."""
-    return counters(spark, data_dir).filter(F.col("value") % 2 == 0)
+    return flow.filter_even(counters(spark, data_dir), "value")
 
 
 def counter_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def counter_co_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counter value as decimal text, one row per row."""
-    return counters(spark, data_dir).select("seq", F.col("value").cast("string").alias("text"))
+    return flow.map_to_text(counters(spark, data_dir), "value", "text").select("seq", "text")
 
 
 def counter_sequence_check(spark: SparkSession, data_dir: str, start: int = 10) -> DataFrame:

@@ -71,3 +71,32 @@ def count_batch_avg_stream(df: DataFrame, key: str, value: str, order: str, n: i
     return df.select(order, key, value).groupBy(key).applyInPandasWithState(
         step, out_schema, BATCH_STATE, "append", GroupStateTimeout.NoTimeout
     )
+
+
+CONCAT_STATE = "pending_rows int, pending_text string, pending_values int, batches long"
+
+
+def count_batch_concat_stream(df: DataFrame, key: str, value: str, order: str, n: int = 3,
+                              sep: str = " - ") -> DataFrame:
+    """Per key, every complete batch of ``n`` rows as its non-null values joined by ``sep``."""
+    out_schema = f"`{key}` long, batch long, joined string"
+
+    def step(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows_n, text, values_n, batches = state.get if state.exists else (0, "", 0, 0)
+        out_batch, out_text = [], []
+        for v in _rows(pdfs, order)[value].tolist():
+            rows_n += 1
+            if v is not None and not (isinstance(v, float) and np.isnan(v)):
+                text = f"{text}{sep}{int(v)}" if values_n else str(int(v))
+                values_n += 1
+            if rows_n == n:
+                batches += 1
+                out_batch.append(batches)
+                out_text.append(text)
+                rows_n, text, values_n = 0, "", 0
+        state.update((rows_n, text, values_n, batches))
+        yield pd.DataFrame({key: [k[0]] * len(out_batch), "batch": out_batch, "joined": out_text})
+
+    return df.select(order, key, value).groupBy(key).applyInPandasWithState(
+        step, out_schema, CONCAT_STATE, "append", GroupStateTimeout.NoTimeout
+    )

@@ -117,3 +117,54 @@ def test_word_count_resumes_after_stop(spark, sf0001):
 def test_dedupe_across_batches(spark, sf0001, cut_dir):
     got = streams.stream_dedupe_messages(spark, cut_dir, max_files=1)
     assert same(got, feeds.event_messages(spark, sf0001))
+
+
+def test_concat_of_three_stream(spark, sf0001, cut_dir):
+    from eddy.sources.tables import read_table_stream
+    from eddy.streaming import keyed as skeyed
+    from eddy.streaming.runner import finish, read_output, to_parquet
+    from eddy.session import new_scratch_path
+
+    root = new_scratch_path(spark, "concat")
+    src = read_table_stream(spark, cut_dir, feeds.KEYED_READINGS, 1)
+    finish(to_parquet(skeyed.count_batch_concat_stream(src, "key", "value", "seq"), root))
+    assert same(read_output(spark, f"{root}/out"), readings.keyed_concat_of_three_job(spark, sf0001))
+
+
+def test_processing_time_windows_stream(spark, sf0001, cut_dir):
+    from eddy.operators.windows import windowed
+    from eddy.sources.tables import read_table_stream
+    from eddy.streaming import aggregates, windows as swindows
+    from eddy.streaming.runner import finish, to_batches
+    from eddy.session import new_scratch_path
+
+    root = new_scratch_path(spark, "sliding")
+    src = read_table_stream(spark, cut_dir, feeds.KEYED_READINGS, 1)
+    counts = swindows.sliding_counts_stream(src, ["key"], "arrived_at", 10, 5, "10 seconds")
+    finish(to_batches(counts, root, aggregates.write_updates(root), output_mode="update"))
+    got = aggregates.latest_updates(spark, f"{root}/updates", ["key", "window_start"])
+    batch = windowed(readings.readings(spark, sf0001), ["key"], "arrived_at", 10, 5).agg(
+        F.count(F.lit(1)).alias("n"))
+    assert same(got.select("key", "window_start", "window_end", "n"), batch)
+
+
+def test_fan_out_stream_reads_once(spark, cut_dir):
+    from eddy.operators.flow import fan_out_stream
+    from eddy.sources.tables import read_table_stream
+    from eddy.streaming.runner import batch_path, finish
+    from eddy.session import new_scratch_path
+
+    root = new_scratch_path(spark, "fanout")
+    src = read_table_stream(spark, cut_dir, feeds.WORD_FEED, 1)
+
+    def raw(batch, batch_id):
+        batch.select("line").write.mode("overwrite").parquet(batch_path(root, "lines", batch_id))
+
+    def counts(batch, batch_id):
+        batch.groupBy().count().write.mode("overwrite").parquet(batch_path(root, "counts", batch_id))
+
+    finish(fan_out_stream(src, {"lines": raw, "counts": counts}, f"{root}/checkpoint")
+           .trigger(availableNow=True).start())
+    lines = spark.read.parquet(f"{root}/lines").count()
+    total = spark.read.parquet(f"{root}/counts").agg(F.sum("count")).first()[0]
+    assert lines == total == spark.read.parquet(f"{cut_dir}/{feeds.WORD_FEED}.parquet").count()

@@ -78,3 +78,17 @@ def test_message_lines_positions(spark):
     df = spark.createDataFrame([(1, "a,b\nc,d\n"), (2, None), (3, "")], "msg_offset long, line string")
     got = sorted(tuple(r) for r in records.message_lines(df).collect())
     assert got == [(1, 0, "a,b"), (1, 1, "c,d"), (2, 0, None), (3, 0, "")]
+
+
+def test_tokenize_positions(spark):
+    df = spark.createDataFrame([(1, "a,,b"), (2, ",,"), (3, "")], "msg_offset long, line string")
+    got = sorted(tuple(r) for r in records.tokenize(df).collect())
+    assert got == [(1, 0, "a"), (1, 1, ""), (1, 2, "b"), (3, 0, "")]
+
+
+def test_with_event_time_casts(spark):
+    from eddy.operators.lateness import with_event_time
+
+    df = spark.createDataFrame([("2016-04-27 11:34:22",)], "ts string")
+    out = with_event_time(df, "ts", "10 seconds")
+    assert dict(out.dtypes)["ts"] == "timestamp"
