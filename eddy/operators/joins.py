@@ -21,7 +21,7 @@ not end up in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.render import order_result_text

@@ -10,7 +10,6 @@ shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eddy.operators import records
 from eddy.plans import feeds
