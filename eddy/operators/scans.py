@@ -33,30 +33,28 @@ def running_sums(df: DataFrame, keys: list[str], order: list[str | Column], chun
     ``measures`` maps an output name to a per-row numeric expression that is
     never null (wrap nullable values in ``coalesce``). Order columns must give
     a total order within a key.
+
+    Chunk totals are aggregated map-side straight from the input, prefix-summed
+    per key over the chunk table, joined back on (key, chunk), and a single
+    window pass adds the running sum inside the chunk.
     """
     base = df.withColumn("_chunk", chunk)
     for name, expr in measures.items():
         base = base.withColumn(f"_m_{name}", expr)
-    inner_w = (Window.partitionBy(*keys, "_chunk").orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inner = base.select(
-        "*", *[F.sum(f"_m_{n}").over(inner_w).alias(f"_in_{n}") for n in measures]
-    )
-    chunks = inner.groupBy(*keys, "_chunk").agg(
-        *[F.sum(f"_m_{n}").alias(f"_c_{n}") for n in measures]
-    )
+    chunks = base.groupBy(*keys, "_chunk").agg(*[F.sum(f"_m_{n}").alias(f"_c_{n}") for n in measures])
     carry_w = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = chunks.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_chunk").alias("_k_chunk"),
         *[F.coalesce(F.sum(f"_c_{n}").over(carry_w), F.lit(0)).alias(f"_carry_{n}") for n in measures],
     )
-    on = [inner[k].eqNullSafe(carry[f"_k_{k}"]) for k in keys] + [inner["_chunk"].eqNullSafe(carry["_k_chunk"])]
-    joined = inner.join(carry, reduce(lambda a, b: a & b, on))
-    out = joined.select(
+    on = [base[k].eqNullSafe(carry[f"_k_{k}"]) for k in keys] + [base["_chunk"].eqNullSafe(carry["_k_chunk"])]
+    joined = base.join(carry, reduce(lambda a, b: a & b, on))
+    inner_w = (Window.partitionBy(*keys, "_chunk").orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return joined.select(
         *df.columns,
-        *[(F.col(f"_carry_{n}") + F.col(f"_in_{n}")).alias(n) for n in measures],
+        *[(F.col(f"_carry_{n}") + F.sum(f"_m_{n}").over(inner_w)).alias(n) for n in measures],
     )
-    return out
 
 
 def row_numbers(df: DataFrame, keys: list[str], order: list[str | Column], chunk: Column,
@@ -70,17 +68,19 @@ def max_before(df: DataFrame, order: str, value: str, chunk: Column,
     """Add ``name``: the largest ``value`` over all strictly earlier rows, of any key.
 
     ``order`` must be unique. ``seed`` is the maximum carried in from rows
-    seen before ``df`` (a previous micro-batch). The chunk table (one row per
-    chunk) is the only data that a single task scans.
+    seen before ``df`` (a previous micro-batch). Chunk maxima are aggregated
+    map-side; the chunk table (one row per chunk) is the only data that a
+    single task scans, and the data itself is sorted once, per chunk.
     """
     base = df.withColumn("_chunk", chunk)
-    inner_w = Window.partitionBy("_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    inner = base.withColumn("_in_max", F.max(value).over(inner_w))
-    chunks = inner.groupBy("_chunk").agg(F.max(value).alias("_c_max"))
+    chunks = base.groupBy("_chunk").agg(F.max(value).alias("_c_max"))
     carry_w = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = chunks.select(
         F.col("_chunk").alias("_k_chunk"), F.max("_c_max").over(carry_w).alias("_carry_max")
     )
-    joined = inner.join(carry, inner["_chunk"].eqNullSafe(carry["_k_chunk"]))
+    joined = base.join(carry, base["_chunk"].eqNullSafe(carry["_k_chunk"]))
+    inner_w = Window.partitionBy("_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     seed = seed if seed is not None else F.lit(None)
-    return joined.select(*df.columns, F.greatest(seed, "_carry_max", "_in_max").alias(name))
+    return joined.select(
+        *df.columns, F.greatest(seed, "_carry_max", F.max(value).over(inner_w)).alias(name)
+    )
