@@ -1,15 +1,17 @@
 """Run one job over a folder of feed tables and print or save its result.
 
-    python -m eddy JOB DATA_DIR [--rows N] [--out PATH] [--master URL]
+    python -m eddy JOB DATA_DIR [--rows N] [--out PATH] [--side DIR] [--master URL]
 
 ``--out`` writes the full result as parquet; otherwise the first ``--rows``
-rows are printed. ``spark.checkpoint.dir`` must name a shared folder for jobs
+rows are printed. ``--side`` names the folder for a job's side outputs
+(quarantined lines, late rows, watermark reports) where the job has them. ``spark.checkpoint.dir`` must name a shared folder for jobs
 that write tables or keep streaming checkpoints.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from eddy.plans.catalog import JOBS
 from eddy.session import build_session
@@ -22,10 +24,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir")
     parser.add_argument("--rows", type=int, default=20)
     parser.add_argument("--out")
+    parser.add_argument("--side")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
     spark = build_session(args.master, app_name=f"eddy-{args.job}")
-    result = JOBS[args.job](spark, args.data_dir)
+    job = JOBS[args.job]
+    extra = {}
+    if args.side and "side_outputs" in inspect.signature(job).parameters:
+        extra["side_outputs"] = args.side
+    result = job(spark, args.data_dir, **extra)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -7,15 +7,13 @@ message, in arrival order ``msg_offset``. Lateness follows the rule of
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.timefmt import clock_hms, hour_start, millis_between, utc_date
-from eddy.operators import lateness, records, scans, sketches, topk, windows
+from eddy.operators import lateness, scans, sketches, topk, windows
 from eddy.plans import feeds
-from eddy.session import checkpoint_root
+from eddy.session import derived_table
 from eddy.sinks.tables import merge_latest, overwrite_partitions
 
 WINDOW_MS = 3_000
@@ -36,7 +34,9 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.label_late(events(spark, data_dir), _chunk(), WINDOW_MS, DELAY_MS)
 
 
-def parse_timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_timed_events(spark: SparkSession, data_dir: str, side_outputs: str | None = None) -> DataFrame:
+    """Valid events as ``msg_offset, key, epoch_ms, ts``; rejects to ``side_outputs/quarantine``."""
+    feeds.write_side(event_rejects(spark, data_dir), side_outputs, "quarantine")
     return events(spark, data_dir).select("msg_offset", "key", "epoch_ms", "ts")
 
 
@@ -46,20 +46,20 @@ def watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return traced.select("msg_offset", "key", "ts", "max_ts", "watermark")
 
 
-def split_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event labelled on time or late under the 3 s window / 10 s watermark rule."""
-    return labelled(spark, data_dir).select(
+def split_late(spark: SparkSession, data_dir: str, side_outputs: str | None = None) -> DataFrame:
+    """Every event labelled on time or late under the 3 s window / 10 s watermark rule.
+
+    With ``side_outputs`` the two streams are written to its ``on_time`` and
+    ``late`` tables.
+    """
+    lab = labelled(spark, data_dir).select(
         "msg_offset", "key", "ts", "window_start", "max_ts_before", "is_late"
     )
-
-
-def write_split_late(spark: SparkSession, data_dir: str, on_time_path: str, late_path: str) -> None:
-    """Write the on-time and the late events to two tables."""
-    lab = labelled(spark, data_dir).select("msg_offset", "key", "ts", "window_start", "max_ts_before",
-                                           "is_late")
-    on_time, late = lateness.split_late(lab)
-    on_time.write.mode("overwrite").parquet(on_time_path)
-    late.write.mode("overwrite").parquet(late_path)
+    if side_outputs:
+        on_time, late = lateness.split_late(lab)
+        feeds.write_side(on_time, side_outputs, "on_time")
+        feeds.write_side(late, side_outputs, "late")
+    return lab
 
 
 def drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +82,20 @@ def _on_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_time
 
 
-def event_window_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per key and 3 s window, the on-time events in arrival order, counted and as text."""
+def _report(spark: SparkSession, data_dir: str, side_outputs: str | None) -> None:
+    """Side outputs of the event-window jobs: rejected lines and the watermark after each row."""
+    if side_outputs:
+        feeds.write_side(event_rejects(spark, data_dir), side_outputs, "quarantine")
+        feeds.write_side(watermark_trace(spark, data_dir), side_outputs, "watermarks")
+
+
+def event_window_listing_job(spark: SparkSession, data_dir: str, side_outputs: str | None = None) -> DataFrame:
+    """Per key and 3 s window, the on-time events in arrival order, counted and as text.
+
+    With ``side_outputs``, rejected lines go to ``quarantine`` and the watermark
+    after every row to ``watermarks``.
+    """
+    _report(spark, data_dir, side_outputs)
     listed = _on_time_windows(spark, data_dir).groupBy("key", "window_start", "window_end").agg(
         F.array_sort(F.collect_list(F.struct("msg_offset", "ts"))).alias("events"),
         F.count(F.lit(1)).alias("n"),
@@ -99,10 +111,20 @@ def event_window_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.select("key", "window_start", "window_end", "events", "n", text.alias("text"))
 
 
-def event_window_late_output_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The late side output of the listing job: late events with their window and ``M``."""
+def event_window_late_output_job(spark: SparkSession, data_dir: str,
+                                 side_outputs: str | None = None) -> DataFrame:
+    """The late side output of the listing job: late events with their window and ``M``.
+
+    With ``side_outputs``, the on-time windows of :func:`event_window_listing_job`
+    go to ``windows``, the late rows labelled ``late`` to ``late``, rejected
+    lines to ``quarantine`` and the watermark after every row to ``watermarks``.
+    """
     _, late = lateness.split_late(labelled(spark, data_dir))
-    return late.select("msg_offset", "key", "ts", "window_start", "window_end", "max_ts_before")
+    late = late.select("msg_offset", "key", "ts", "window_start", "window_end", "max_ts_before")
+    if side_outputs:
+        feeds.write_side(event_window_listing_job(spark, data_dir, side_outputs), side_outputs, "windows")
+        feeds.write_side(late.withColumn("label", F.lit("late")), side_outputs, "late")
+    return late
 
 
 def event_tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,9 +141,7 @@ def event_window_counts_to_table(spark: SparkSession, data_dir: str,
     Without ``table`` the table lives under the shared checkpoint folder, at a
     path derived from ``data_dir``. Returns the table's contents.
     """
-    if table is None:
-        digest = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-        table = f"{checkpoint_root(spark)}/eddy/tables/event_window_counts/{digest}"
+    table = table or derived_table(spark, "event_window_counts", data_dir)
     counts = event_tumbling_counts(spark, data_dir).select(
         utc_date(F.col("window_start")).alias("day"), "key", "window_start", "n"
     )
@@ -129,8 +149,12 @@ def event_window_counts_to_table(spark: SparkSession, data_dir: str,
     return spark.read.parquet(table).select("day", "key", "window_start", "n")
 
 
-def delayed_event_sliding_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyed 10 s / 5 s event-time window counts tolerating 5 s of disorder."""
+def delayed_event_sliding_job(spark: SparkSession, data_dir: str, side_outputs: str | None = None) -> DataFrame:
+    """Keyed 10 s / 5 s event-time window counts tolerating 5 s of disorder.
+
+    With ``side_outputs``, rejected lines go to its ``quarantine``.
+    """
+    feeds.write_side(event_rejects(spark, data_dir), side_outputs, "quarantine")
     return lateness.sliding_counts_with_delay(events(spark, data_dir), _chunk(), "key",
                                               10_000, 5_000, 5_000)
 
@@ -145,15 +169,17 @@ def late_rows_per_key_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_window_correction(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Per key and window: on-time, late and total counts, the corrected window counts.
 
-    With ``table``, the counts are merged into that keyed window table.
+    The counts are merged into a window table keyed by key and window start
+    (by default under the shared checkpoint folder, at a path derived from
+    ``data_dir``); the computed counts are returned.
     """
+    table = table or derived_table(spark, "window_counts", data_dir)
     out = labelled(spark, data_dir).groupBy("key", "window_start").agg(
         F.count(F.when(~F.col("is_late"), 1)).alias("on_time"),
         F.count(F.when(F.col("is_late"), 1)).alias("late"),
         F.count(F.lit(1)).alias("total"),
     )
-    if table:
-        merge_latest(out, table, ["key", "window_start"], F.col("total"))
+    merge_latest(out, table, ["key", "window_start"], F.col("total"))
     return out
 
 
@@ -232,8 +258,7 @@ def event_rate_anomaly(spark: SparkSession, data_dir: str, history_minutes: int
 
 def event_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected event messages: ``feed, msg_offset, line, reason``."""
-    bad = records.rejected(feeds.parsed_events(spark, data_dir))
-    return bad.select(F.lit("event").alias("feed"), "msg_offset", "line", "reason")
+    return feeds.rejects(feeds.parsed_events(spark, data_dir), "event")
 
 
 # Reference SQL (DuckDB). ``ve`` holds the valid events; ``lab`` adds the

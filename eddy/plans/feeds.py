@@ -7,6 +7,7 @@ keeps one copy of each redelivered message and parses the lines.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eddy.operators import records
 from eddy.sources.tables import read_table
@@ -20,6 +21,17 @@ FRUIT_TALLY = "fruit_tally"
 COUNTER_FEED = "counter_feed"
 
 
+def write_side(df: DataFrame, side_outputs: str | None, name: str) -> None:
+    """Write a job's side output ``name`` under ``side_outputs`` (nothing when None)."""
+    if side_outputs:
+        df.write.mode("overwrite").parquet(f"{side_outputs.rstrip('/')}/{name}")
+
+
+def rejects(parsed: DataFrame, feed: str) -> DataFrame:
+    """The quarantine rows of one parsed feed: ``feed, msg_offset, line, reason``."""
+    return records.rejected(parsed).select(F.lit(feed).alias("feed"), "msg_offset", "line", "reason")
+
+
 def item_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct item messages: ``msg_offset, logged_at, line``."""
     raw = read_table(spark, data_dir, ITEM_FEED).select("msg_offset", "logged_at", "line")

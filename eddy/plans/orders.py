@@ -13,17 +13,27 @@ from pyspark.sql import functions as F
 from eddy.functions.timefmt import hour_start, millis_between, parse_utc_datetime
 from eddy.operators import joins, records
 from eddy.plans import feeds
+from eddy.session import derived_table
 from eddy.sinks.jdbc import append_jdbc
+from eddy.sinks.tables import merge_latest, read_latest
 from eddy.sources.tables import read_table
 
 
-def parse_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid item lines as ``msg_offset, order_id, product_name, price``."""
+def parse_order_items(spark: SparkSession, data_dir: str, side_outputs: str | None = None) -> DataFrame:
+    """Valid item lines as ``msg_offset, order_id, product_name, price``.
+
+    With ``side_outputs``, rejected lines (offset, raw text, reason) go to its ``quarantine``.
+    """
+    feeds.write_side(feeds.rejects(feeds.parsed_items(spark, data_dir), "item"), side_outputs, "quarantine")
     return feeds.valid_items(spark, data_dir).select("msg_offset", "order_id", "product_name", "price")
 
 
-def parse_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid detail lines as ``msg_offset, order_id, create_time, address`` (all text)."""
+def parse_order_details(spark: SparkSession, data_dir: str, side_outputs: str | None = None) -> DataFrame:
+    """Valid detail lines as ``msg_offset, order_id, create_time, address`` (all text).
+
+    With ``side_outputs``, rejected lines go to its ``quarantine``.
+    """
+    feeds.write_side(feeds.rejects(feeds.parsed_details(spark, data_dir), "detail"), side_outputs, "quarantine")
     return feeds.valid_details(spark, data_dir).select("msg_offset", "order_id", "create_time", "address")
 
 
@@ -37,8 +47,13 @@ def order_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.pair_orders(feeds.valid_items(spark, data_dir), feeds.valid_details(spark, data_dir))
 
 
-def order_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs with their rendered ``result`` text, keyed by the two message offsets."""
+def order_enrichment_job(spark: SparkSession, data_dir: str, side_outputs: str | None = None) -> DataFrame:
+    """Pairs with their rendered ``result`` text, keyed by the two message offsets.
+
+    With ``side_outputs``, rejected item and detail lines (feed, offset, raw
+    text, reason) are written to its ``quarantine``.
+    """
+    feeds.write_side(order_rejects(spark, data_dir), side_outputs, "quarantine")
     return joins.with_result_text(order_pairs(spark, data_dir)).select(
         "item_offset", "detail_offset", "order_id", "product_name", "price",
         "create_time", "address", "result",
@@ -56,20 +71,21 @@ def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_results_to_db_job(spark: SparkSession, data_dir: str, jdbc_url: str | None = None,
                             table: str = "order_result",
-                            properties: dict[str, str] | None = None) -> DataFrame:
+                            properties: dict[str, str] | None = None,
+                            side_outputs: str | None = None) -> DataFrame:
     """Append each rendered pair as one row of ``order_result(result)``.
 
     The connection comes from the caller. Without ``jdbc_url`` nothing is
     written and the rows that would be appended are returned. The table has
     no key: a retried write may insert rows twice.
     """
-    results = order_enrichment_job(spark, data_dir).select("result")
+    results = order_enrichment_job(spark, data_dir, side_outputs).select("result")
     if jdbc_url:
         append_jdbc(results, jdbc_url, table, properties or {})
     return results
 
 
-def order_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_topics_job(spark: SparkSession, data_dir: str, side_outputs: str | None = None) -> DataFrame:
     """Order pairing over topic messages that may each hold several lines.
 
     Each feed stands for a topic read from the earliest offset; messages are
@@ -79,8 +95,11 @@ def order_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
         raw = read_table(spark, data_dir, feed).select("msg_offset", "logged_at", "line")
         return records.message_lines(records.distinct_messages(raw))
 
-    items = records.valid(records.parse_items(lines(feeds.ITEM_FEED)))
-    details = records.valid(records.parse_details(lines(feeds.DETAIL_FEED)))
+    parsed_items = records.parse_items(lines(feeds.ITEM_FEED))
+    parsed_details = records.parse_details(lines(feeds.DETAIL_FEED))
+    quarantine = feeds.rejects(parsed_items, "item").unionByName(feeds.rejects(parsed_details, "detail"))
+    feeds.write_side(quarantine, side_outputs, "quarantine")
+    items, details = records.valid(parsed_items), records.valid(parsed_details)
     pairs = joins.with_result_text(joins.pair_orders(items, details, pos="pos"))
     return pairs.select("item_offset", "item_pos", "detail_offset", "detail_pos", "order_id", "result")
 
@@ -151,10 +170,22 @@ def order_pair_wait_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_result_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current rendered result per order id: the result of its latest pair."""
+def order_result_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the pairs into a result table keyed by order id and return its contents.
+
+    Each order id keeps the result of its latest pair (later ``logged_at`` of
+    its two messages, then later detail offset, then later item offset).
+    Merging the same input again leaves the table unchanged. Without
+    ``table`` it lives under the shared checkpoint folder, at a path derived
+    from ``data_dir``.
+    """
+    table = table or derived_table(spark, "order_results", data_dir)
     pairs = joins.with_result_text(order_pairs(spark, data_dir))
-    return joins.latest_pair_per_order(pairs)
+    rank = F.struct(F.greatest("item_logged_at", "detail_logged_at").alias("t"),
+                    F.col("detail_offset"), F.col("item_offset"))
+    merge_latest(pairs.select("order_id", "result", "item_offset", "detail_offset", rank.alias("_order")),
+                 table, ["order_id"], F.col("_order"))
+    return read_latest(spark, table).select("order_id", "result", "item_offset", "detail_offset")
 
 
 def approx_price_quantiles_by_address(spark: SparkSession, data_dir: str,

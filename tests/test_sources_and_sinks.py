@@ -55,3 +55,41 @@ def test_merge_latest_is_repeat_safe(spark, scratch):
     merge_latest(older, scratch, ["k"], F.col("t"), version=1)
     got = sorted((r.k, r.v) for r in read_latest(spark, scratch).collect())
     assert got == [("a", "r2"), ("b", "r3")]
+
+
+def test_side_outputs_of_event_jobs(spark, sf0001, scratch):
+    from eddy.plans import events
+
+    late = events.event_window_late_output_job(spark, sf0001, side_outputs=scratch)
+    written = spark.read.parquet(f"{scratch}/late")
+    assert written.count() == late.count()
+    assert {r.label for r in written.select("label").distinct().collect()} <= {"late"}
+    windows = spark.read.parquet(f"{scratch}/windows")
+    assert windows.agg(F.sum("n")).first()[0] + late.count() == events.events(spark, sf0001).count()
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    assert quarantine.count() == events.event_rejects(spark, sf0001).count() > 0
+    assert spark.read.parquet(f"{scratch}/watermarks").count() == events.events(spark, sf0001).count()
+
+
+def test_split_late_writes_two_tables(spark, sf0001, scratch):
+    from eddy.plans import events
+
+    lab = events.split_late(spark, sf0001, side_outputs=scratch)
+    on_time = spark.read.parquet(f"{scratch}/on_time").count()
+    late = spark.read.parquet(f"{scratch}/late").count()
+    assert on_time + late == lab.count() and late == lab.filter("is_late").count()
+
+
+def test_order_upsert_is_repeat_safe(spark, sf0001, scratch):
+    from eddy.plans import orders
+
+    first = sorted(tuple(r) for r in orders.order_result_upsert(spark, sf0001, table=scratch).collect())
+    again = sorted(tuple(r) for r in orders.order_result_upsert(spark, sf0001, table=scratch).collect())
+    assert first == again and len(first) > 0
+
+
+def test_cli_prints_a_job(spark, sf0001, capsys):
+    from eddy.__main__ import main
+
+    main(["counter_sequence_check", sf0001, "--rows", "3"])
+    assert "source_id" in capsys.readouterr().out
