@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eddy.functions.timefmt import clock_hms
 from eddy.operators.scans import max_before
 
 
@@ -97,3 +98,24 @@ def sliding_counts_with_delay(events: DataFrame, chunk: Column, key: str = "key"
         key, F.timestamp_millis("_start").alias("window_start"),
         F.timestamp_millis(F.col("_start") + size_ms).alias("window_end"), "n",
     )
+
+
+def list_window_events(on_time: DataFrame) -> DataFrame:
+    """Per key and window, the events in arrival order, their count and their text.
+
+    ``on_time`` carries ``key, window_start, window_end, msg_offset, ts``. The
+    text is ``[(key,epoch_ms)|HH:mm:ss, ...]`` with clock times in UTC.
+    """
+    listed = on_time.groupBy("key", "window_start", "window_end").agg(
+        F.array_sort(F.collect_list(F.struct("msg_offset", "ts"))).alias("events"),
+        F.count(F.lit(1)).alias("n"),
+    )
+
+    def item(e: Column) -> Column:
+        return F.concat(
+            F.lit("("), F.col("key"), F.lit(","), F.unix_millis(e["ts"]).cast("string"), F.lit(")|"),
+            clock_hms(e["ts"]),
+        )
+
+    text = F.concat(F.lit("["), F.array_join(F.transform("events", item), ", "), F.lit("]"))
+    return listed.select("key", "window_start", "window_end", "events", "n", text.alias("text"))

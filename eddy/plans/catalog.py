@@ -73,6 +73,7 @@ JOBS = {
     "stream_split_late": streams.stream_split_late,
     "stream_watermark_trace": streams.stream_watermark_trace,
     "stream_event_sessions": streams.stream_event_sessions,
+    "stream_event_window_listing": streams.stream_event_window_listing,
     "stream_readings_window_stats": streams.stream_readings_window_stats,
     "resumable_word_count_job": streams.resumable_word_count_job,
 }

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eddy.functions.timefmt import clock_hms, hour_start, millis_between, utc_date
+from eddy.functions.timefmt import hour_start, millis_between, utc_date
 from eddy.operators import lateness, scans, sketches, topk, windows
 from eddy.plans import feeds
 from eddy.session import derived_table
@@ -96,19 +96,7 @@ def event_window_listing_job(spark: SparkSession, data_dir: str, side_outputs: s
     after every row to ``watermarks``.
     """
     _report(spark, data_dir, side_outputs)
-    listed = _on_time_windows(spark, data_dir).groupBy("key", "window_start", "window_end").agg(
-        F.array_sort(F.collect_list(F.struct("msg_offset", "ts"))).alias("events"),
-        F.count(F.lit(1)).alias("n"),
-    )
-
-    def item(e):
-        return F.concat(
-            F.lit("("), F.col("key"), F.lit(","), F.unix_millis(e["ts"]).cast("string"), F.lit(")|"),
-            clock_hms(e["ts"]),
-        )
-
-    text = F.concat(F.lit("["), F.array_join(F.transform("events", item), ", "), F.lit("]"))
-    return listed.select("key", "window_start", "window_end", "events", "n", text.alias("text"))
+    return lateness.list_window_events(_on_time_windows(spark, data_dir))
 
 
 def event_window_late_output_job(spark: SparkSession, data_dir: str,

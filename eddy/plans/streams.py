@@ -127,6 +127,19 @@ def stream_event_sessions(spark: SparkSession, data_dir: str, root: str | None =
     return events.final_sessions(spark, root)
 
 
+def stream_event_window_listing(spark: SparkSession, data_dir: str, root: str | None = None,
+                                max_files: int | None = None) -> DataFrame:
+    """Per-key 3 s event-time windows on a live stream, listed once the 10 s watermark closes them.
+
+    Late rows go to the ``late`` table under ``root``; the end of input
+    closes every window still open.
+    """
+    root = _root(spark, root, "stream_event_window_listing")
+    src = aggregates.dedupe_messages(_feed(spark, data_dir, feeds.EVENT_FEED, max_files))
+    finish(to_batches(src, root, events.window_listing_batches(root)))
+    return events.final_windows(spark, root)
+
+
 def stream_readings_window_stats(spark: SparkSession, data_dir: str, root: str | None = None,
                                  max_files: int | None = None) -> DataFrame:
     """10 s arrival-window summaries per key kept current in update mode."""

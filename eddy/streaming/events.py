@@ -70,6 +70,64 @@ def split_late_batches(root: str, size_ms: int = 3_000, delay_ms: int = 10_000):
     return handle
 
 
+def window_listing_batches(root: str, size_ms: int = 3_000, delay_ms: int = 10_000):
+    """Handler keeping per-key event-time windows open until the watermark closes them.
+
+    Late rows (by the row-by-row rule) go to ``root/late``. On-time rows join
+    the open windows; a window whose ``end - 1 ms`` is at or below the
+    watermark after the batch can take no more rows, so it is listed in
+    ``root/closed``. The rows of windows still open are carried in
+    ``root/open`` to the next batch.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ev = _valid_events(batch).persist()
+        carried = _carried_max(spark, root, batch_id)
+        lab = lateness.label_late(ev, scans.offset_chunk("msg_offset"), size_ms, delay_ms, seed_ms=carried)
+        lab = lab.select("msg_offset", "key", "ts", "window_start", "window_end", "max_ts_before",
+                         "is_late").persist()
+        on_time, late = lateness.split_late(lab)
+        late.drop("is_late").withColumn("label", F.lit("late")).write.mode("overwrite").parquet(
+            batch_path(root, "late", batch_id))
+        rows = on_time.select("key", "window_start", "window_end", "msg_offset", "ts")
+        open_path = f"{root}/open"
+        if is_directory(spark, open_path):
+            earlier = spark.read.parquet(open_path).filter(F.col("batch_id") < batch_id)
+            last = earlier.agg(F.max("batch_id")).scalar()
+            rows = rows.unionByName(earlier.filter(F.col("batch_id") == last).drop("batch_id"))
+        seen = ev.agg(F.max("epoch_ms")).scalar()
+        top = F.greatest(carried, seen) if carried is not None else seen
+        closed = F.unix_millis("window_end") - 1 <= top - delay_ms
+        rows = rows.persist()
+        lateness.list_window_events(rows.filter(closed)).write.mode("overwrite").parquet(
+            batch_path(root, "closed", batch_id))
+        rows.filter(~closed | top.isNull()).write.mode("overwrite").parquet(batch_path(root, "open", batch_id))
+        _store_max(ev, carried, root, batch_id)
+        rows.unpersist()
+        lab.unpersist()
+        ev.unpersist()
+    return handle
+
+
+def final_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Window listings after the end of input: those closed, then those still open."""
+    parts = []
+    if is_directory(spark, f"{root}/closed"):
+        parts.append(spark.read.parquet(f"{root}/closed").drop("batch_id"))
+    if is_directory(spark, f"{root}/open"):
+        opened = spark.read.parquet(f"{root}/open")
+        last = opened.agg(F.max("batch_id")).scalar()
+        parts.append(lateness.list_window_events(opened.filter(F.col("batch_id") == last).drop("batch_id")))
+    if not parts:
+        return spark.createDataFrame(
+            [], "key string, window_start timestamp, window_end timestamp, "
+                "events array<struct<msg_offset:bigint,ts:timestamp>>, n bigint, text string")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def session_batches(root: str, gap_s: float = 5, delay_ms: int = 10_000):
     """Handler maintaining event-time sessions per key under a watermark.
 

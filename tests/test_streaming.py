@@ -168,3 +168,8 @@ def test_fan_out_stream_reads_once(spark, cut_dir):
     lines = spark.read.parquet(f"{root}/lines").count()
     total = spark.read.parquet(f"{root}/counts").agg(F.sum("count")).first()[0]
     assert lines == total == spark.read.parquet(f"{cut_dir}/{feeds.WORD_FEED}.parquet").count()
+
+
+def test_event_window_listing_stream(spark, sf0001, cut_dir):
+    got = streams.stream_event_window_listing(spark, cut_dir, max_files=1)
+    assert same(got, events.event_window_listing_job(spark, sf0001))
