@@ -91,3 +91,14 @@ def test_row_numbers_composite_order(spark):
     got = sorted((r.msg_offset, r.pos, r.n) for r in out.collect())
     assert got == [(0, 5, 1), (1, 0, 2), (1, 1, 3), (2, 0, 1)]
     assert F is not None
+
+
+def test_hot_key_running_sum_across_many_chunks(spark):
+    # Key 0 holds a third of the rows; chunks of 50 rows split it into many tasks' worth.
+    rows = [(seq, 0 if seq % 3 == 0 else seq % 97 + 1, seq % 11) for seq in range(6000)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    out = {r.seq: r.total for r in keyed.running_sum(df, ["key"], "value", ["seq"], chunk(50)).collect()}
+    totals = {}
+    for seq, key, value in rows:
+        totals[key] = totals.get(key, 0) + value
+        assert out[seq] == totals[key]

@@ -103,3 +103,24 @@ def test_latest_pair_per_order(spark):
         "item_logged_at timestamp, detail_logged_at timestamp")
     got = sorted(tuple(r) for r in joins.latest_pair_per_order(pairs).collect())
     assert got == [("j", "r3", 5, 6), ("k", "r2", 3, 2)]
+
+
+def test_hot_order_id_spread_over_chunks(spark):
+    # One order id carries a third of all rows, spread over many hours.
+    rng = random.Random(21)
+    sequences = {"hot": [(rng.choice("LLR"), i * 7) for i in range(900)]}
+    for k in range(600):
+        sequences[f"c{k}"] = [(rng.choice("LR"), t) for t in sorted(rng.randint(0, 3000) for _ in range(3))]
+    items, details = frames(spark, sequences, spacing_s=60.0)
+    pairs = joins.pair_orders(items, details, chunk_micros=3_600_000_000)
+    got = sorted((r.order_id, r.item_offset, r.detail_offset) for r in pairs.collect())
+    rows = items.select("order_id", F.lit("L").alias("s"), "msg_offset", "logged_at").collect()
+    rows += details.select("order_id", F.lit("R").alias("s"), "msg_offset", "logged_at").collect()
+    expected = []
+    for key in sequences:
+        mine = sorted((r.logged_at, 0 if r.s == "L" else 1, r.msg_offset, r.s) for r in rows if r.order_id == key)
+        expected += [(key, i, d) for i, d in slot_pairs([(s, off) for _, _, off, s in mine])]
+    assert got == sorted(expected)
+    hot_chunks = items.filter("order_id = 'hot'").select(
+        F.floor(F.unix_micros("logged_at") / 3_600_000_000)).distinct().count()
+    assert hot_chunks > 50
