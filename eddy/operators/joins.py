@@ -28,7 +28,7 @@ from eddy.functions.render import order_result_text
 
 ITEM, DETAIL = 0, 1
 # Width of the time chunks of one order id in the pairing scan.
-DEFAULT_PAIR_CHUNK_MICROS = 3_600_000_000
+DEFAULT_PAIR_CHUNK_MICROS = 60_000_000
 
 
 def enrich_orders(items: DataFrame, details: DataFrame) -> DataFrame:
