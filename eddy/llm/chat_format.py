@@ -107,8 +107,10 @@ def to_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS, roles: d
             continue
         if layout.messages:
             field, role, text = layout.messages
-            mapped = F.transform(F.col(f"`{field}`"), lambda m, role=role, text=text: F.struct(
-                F.coalesce(canonical[m[role]], m[role], F.lit("")).alias("role"), F.coalesce(m[text], F.lit("")).alias("text")))
+            messages = F.arrays_zip(F.col(f"`{field}`.`{role}`").alias("role"), F.col(f"`{field}`.`{text}`").alias("text"))
+            mapped = F.transform(messages, lambda m: F.struct(
+                F.coalesce(F.try_element_at(canonical, m["role"]), m["role"], F.lit("")).alias("role"),
+                F.coalesce(m["text"], F.lit("")).alias("text")))
         else:
             mapped = F.array(*[F.struct(F.lit(role).alias("role"), F.concat_ws("\n\n", *[F.col(f"`{p}`") for p in paths]).alias("text"))
                                for role, paths in layout.turns])
