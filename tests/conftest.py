@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from eddy.session import RECOMMENDED_CONF
@@ -12,9 +13,9 @@ def spark():
     builder = SparkSession.builder.master("local[*]").appName("eddy-tests")
     for key, value in {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": "8"}.items():
         builder = builder.config(key, value)
+    if not SparkConf().get("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="eddy-tests-"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="eddy-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
