@@ -1,15 +1,16 @@
 """N-gram Jaccard join: documents whose sets of word shingles overlap by a given share, exactly.
 
 The Jaccard distance of sets is a metric, so a pivot's distances tell which documents can be close to each
-other. Unrelated texts all have distance 1, where no pivot tells them apart; documents therefore
-meet only in regions around shared rare shingles, one of which any close pair has among the first few of
-both sets (prefix filter). From there the join goes region by region:
+other. Unrelated texts all have distance 1, where no pivot tells them apart; documents therefore first
+meet in regions of sets that agree in a whole part, as any close pair does in one at least. From there the join
+goes region by region:
 
-1. The smallest set of a region is its pivot. Documents close to it are linked to it, and so among themselves.
-2. A document that is not close to the pivot shares, with every document close to it, a shingle that
-   the pivot lacks. (Else the difference of the two would be at least that to the pivot.)
-3. So the region splits by such shingles into smaller ones without the pivot, which are joined in turn. Documents close to
-   the pivot go along only within a window: those that the triangle inequality lets be close to one that is not.
+1. The set of a region that meets most others is its pivot. Sets close to it are linked to it, and so among themselves.
+2. Every set differs from the pivot in some shingles. One that is not close to the pivot shares such differences with all
+   sets close to it, and they are more than about half of those that the other one has.
+3. So the region splits by rare differences into smaller ones, without the pivot. Sets close to the
+   pivot go along only within a window: those that the triangle inequality lets be close to one that is not.
+4. Small regions are compared pair by pair, larger ones again by a pivot.
 
 Links to pivots replace all pairs within a group, and connect the same documents.
 """
@@ -20,21 +21,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.llm.components import components
-from eddy.llm.shingles import set_keys, shingle_counts, shingle_sets
+from eddy.llm.shingles import part_keys, set_keys, shingle_sets
 from eddy.llm.words import slices
 from eddy.session import new_scratch_path
 from eddy.sinks.tables import write_table
 from eddy.sources import read_table
 
-
-def _prefix(n: np.ndarray | Column, percent: int) -> np.ndarray | Column:
-    """How many first shingles of a set of n hold one of any set that overlaps by ``percent``: all but the needed ones, plus 1."""
-    needed = n * percent / 100
-    return n - (F.ceil(needed) if isinstance(n, Column) else np.ceil(needed).astype(np.int64)) + 1
+#: Sets of a region that are compared pair by pair.
+SMALL = 32
 
 
 def _by_parts(docs: DataFrame, schema: str, step) -> DataFrame:
@@ -49,70 +47,96 @@ def _by_parts(docs: DataFrame, schema: str, step) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _signatures(docs: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """Per document the size and keys of its set and the set's first shingles."""
+def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per document its set's size and keys, a ``code`` that rises with the size, and the keys of its parts."""
     def step(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        sets = shingle_sets(texts, size, counts)
-        n = np.diff(sets.first)
-        taken = np.where(n > 0, _prefix(n, percent), 0)
-        ends = np.concatenate([[0], np.cumsum(taken)])
-        at = np.arange(ends[-1]) + np.repeat(sets.first[:-1] - ends[:-1], taken)
-        prefixes = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(sets.hashes[at].view(np.int64)))
-        return pa.RecordBatch.from_arrays([doc_ids, pa.array(n), *map(pa.array, set_keys(sets)), prefixes],
-                                          ["doc_id", "n_shingles", "key", "key2", "prefix"])
+        sets = shingle_sets(texts, size)
+        n, (key, key2), parts = np.diff(sets.first), set_keys(sets), part_keys(sets, percent)
+        code = (np.minimum(n, (1 << 24) - 1) << 39) | (key & ((1 << 39) - 1))
+        lists = pa.ListArray.from_arrays(pa.array(parts.first, pa.int32()), pa.array(parts.hashes.view(np.int64)))
+        return pa.RecordBatch.from_arrays([doc_ids, *map(pa.array, (n, key, key2, code)), lists],
+                                          ["doc_id", "n_shingles", "key", "key2", "code", "parts"])
 
-    return _by_parts(docs, "doc_id long, n_shingles long, key long, key2 long, prefix array<long>", step)
+    return _by_parts(docs, "doc_id long, n_shingles long, key long, key2 long, code long, parts array<long>", step)
 
 
-def _sets(docs: DataFrame, size: int, counts: np.ndarray) -> DataFrame:
-    """Per document the keys of its set and all its shingles, rare ones first."""
+def _sets(docs: DataFrame, size: int) -> DataFrame:
+    """Per document the keys of its set and all its shingles."""
     def step(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        sets = shingle_sets(texts, size, counts)
+        sets = shingle_sets(texts, size)
         lists = pa.ListArray.from_arrays(pa.array(sets.first, pa.int32()), pa.array(sets.hashes.view(np.int64)))
         return pa.RecordBatch.from_arrays([*map(pa.array, set_keys(sets)), lists], ["key", "key2", "shingles"])
 
     return _by_parts(docs, "key long, key2 long, shingles array<long>", step)
 
 
-def _to_pivots(regions: DataFrame, path: str) -> DataFrame:
-    """Pairs of set and pivot for all sets that share a region (region, set, open); a region needs an open set."""
-    pivots = write_table(regions.groupBy("region").agg(F.min("set").alias("pivot"), F.max("set").alias("largest"), F.max("open").alias("open"))
-                         .filter("open and pivot < largest").select("region", "pivot"), f"{path}-pivots")
-    return write_table(regions.join(pivots, "region").filter("set != pivot").select("set", "pivot").distinct(), path)
-
-
-def link_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int, counts: np.ndarray, path: str) -> DataFrame:
-    """Links (high, low) that connect all ``sets`` (set, doc_id, key, key2, prefix) overlapping by ``percent`` or more.
-
-    Numbers of sets rise with their size, so the least of a region is its pivot.
-    """
-    regions = sets.select(F.explode("prefix").alias("region"), "set", F.lit(True).alias("open"))
-    pairs = _to_pivots(regions, f"{path}/pairs-0")
+def _first_pairs(signed: DataFrame, sets: DataFrame, path: str) -> DataFrame:
+    """Pairs of set and pivot for all sets that agree in a part."""
+    parts = signed.select("code", F.explode("parts").alias("region"))
+    several = write_table(parts.groupBy("region").agg(F.min("code").alias("least"), F.max("code").alias("most"))
+                          .filter("least < most").select("region"), f"{path}/several")
+    # A code can stand for several sets of one size; all of them go on.
+    members = write_table(parts.join(several, "region").distinct().join(sets.select("code", "set"), "code").select("region", "set"), f"{path}/members")
+    sizes = write_table(members.groupBy("region").agg(F.count("*").alias("n")), f"{path}/sizes")
+    met = write_table(members.join(sizes, "region").groupBy("set").agg(F.sum("n").alias("met")), f"{path}/met")
+    pivots = write_table(members.join(met, "set").groupBy("region").agg(F.max(F.struct("met", "set")).alias("pivot"))
+                         .select("region", "pivot.set").withColumnRenamed("set", "pivot"), f"{path}/pivots")
+    return write_table(members.join(pivots, "region").filter("set != pivot").select("set", "pivot", F.lit(True).alias("by_pivot")).distinct(),
+                       f"{path}/pairs-0")
+
+
+def _next_pairs(compared: DataFrame, percent: int, path: str) -> DataFrame:
+    """Pairs that may be close although one of them is not close to the pivot that both were compared with."""
+    again = compared.filter("by_pivot")
+    # Close to the pivot at d, a set may be close to one at e only if e - d is within the allowed distance.
+    nearest = write_table(again.filter("not close").groupBy("pivot").agg(F.min("distance").alias("nearest")), f"{path}-nearest")
+    window = again.join(nearest, "pivot").filter(f"not close or distance >= nearest - {1 - percent / 100 + 1e-9}")
+    differences = write_table(window.select("pivot", "set", "close", "n", "more", F.size("differs").alias("d"), F.explode("differs").alias("shingle")),
+                              f"{path}-differences")
+    often = write_table(differences.groupBy("pivot", "shingle").agg(F.count("*").alias("often"), F.min("close").alias("all_close"))
+                        .filter("often > 1 and not all_close").select("pivot", "shingle", "often"), f"{path}-often")
+    # The rarest differences come first, and those that nobody shares before them. A close pair shares one of
+    # the first ones of both sets: all but the number that they must share, and 1.
+    alone = F.col("d") - F.count("*").over(Window.partitionBy("pivot", "set"))
+    rank = alone + F.row_number().over(Window.partitionBy("pivot", "set").orderBy("often", "shingle"))
+    half = (F.col("d") - (100 - percent) / (100 + percent) * F.greatest("more", F.lit(0))) / 2
+    first = F.when(F.col("close"), F.col("d") - F.floor(half - 1e-9)).otherwise(F.floor(F.col("n") * (100 - percent) / percent) + 1)
+    members = (differences.join(often, ["pivot", "shingle"]).withColumns({"rank": rank, "first": first}).filter("rank <= first")
+               .select(F.xxhash64("pivot", "shingle").alias("region"), "set", (~F.col("close")).alias("open")))
+    members = write_table(members, f"{path}-members")
+    regions = write_table(members.groupBy("region").agg(F.count("*").alias("n"), F.max("open").alias("any"), F.min("set").alias("pivot"))
+                          .filter("n > 1 and any"), f"{path}-regions")
+    small = members.join(regions.filter(F.col("n") <= SMALL).select("region"), "region")
+    other = small.select("region", F.col("set").alias("pivot"), F.col("open").alias("other_open"))
+    each = small.join(other, "region").filter("set > pivot and (open or other_open)").select("set", "pivot", F.lit(False).alias("by_pivot"))
+    large = (members.join(regions.filter(F.col("n") > SMALL).select("region", "pivot"), "region").filter("set != pivot")
+             .select("set", "pivot", F.lit(True).alias("by_pivot")))
+    return write_table(each.union(large).groupBy("set", "pivot").agg(F.max("by_pivot").alias("by_pivot")), path)
+
+
+def link_sets(docs: DataFrame, signed: DataFrame, sets: DataFrame, size: int, percent: int, path: str) -> DataFrame:
+    """Links (high, low) that connect all ``sets`` (set, doc_id, key, key2, code) overlapping by ``percent`` or more."""
+    pairs = _first_pairs(signed, sets, path)
     # Later regions hold no other sets than the first ones.
-    met = write_table(pairs.select("set").union(pairs.select("pivot")).distinct().join(sets.drop("prefix"), "set"), f"{path}/met")
+    met = write_table(pairs.select("set").union(pairs.select("pivot")).distinct().join(sets.drop("code"), "set"), f"{path}/compared-sets")
     texts = docs.select("doc_id", "text").join(met.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
-    shingles = _sets(texts, size, counts).join(met, ["key", "key2"]).dropDuplicates(["set"]).select("set", "shingles")
+    shingles = _sets(texts, size).join(met, ["key", "key2"]).dropDuplicates(["set"]).select("set", "shingles")
     shingles = write_table(shingles, f"{path}/shingles")
     of_pivot = shingles.select(F.col("set").alias("pivot"), F.col("shingles").alias("others"))
 
     links, turn = None, 0
     while pairs.limit(1).count():
-        shared, n = F.size(F.array_intersect("shingles", "others")), F.size("shingles")
-        union = n + F.size("others") - F.col("shared")
+        n, others = F.size("shingles"), F.size("others")
+        union = n + others - F.col("shared")
+        differs = F.when(F.col("by_pivot"), F.concat(F.array_except("shingles", "others"), F.array_except("others", "shingles")))
         compared = write_table(
-            pairs.join(shingles, "set").join(of_pivot, "pivot").withColumn("shared", shared)
-            .withColumns({"close": 100 * F.col("shared") >= percent * union, "distance": 1 - F.col("shared") / union})
-            .select("set", "pivot", "close", "distance",
-                    F.slice(F.array_except("shingles", "others"), 1, _prefix(n, percent).cast("int")).alias("own")), f"{path}/compared-{turn}")
-        close = compared.filter("close").select(F.col("set").alias("high"), F.col("pivot").alias("low"))
+            pairs.join(shingles, "set").join(of_pivot, "pivot").withColumn("shared", F.size(F.array_intersect("shingles", "others")))
+            .select("set", "pivot", "by_pivot", n.alias("n"), (n - others).alias("more"), (100 * F.col("shared") >= percent * union).alias("close"),
+                    (1 - F.col("shared") / union).alias("distance"), differs.alias("differs")), f"{path}/compared-{turn}")
+        close = compared.filter("close").select(F.greatest("set", "pivot").alias("high"), F.least("set", "pivot").alias("low"))
         links = close if links is None else links.union(close)
-        # Close to the pivot at d, a set may be close to one at e only if e - d is within the allowed distance.
-        nearest = write_table(compared.filter("not close").groupBy("pivot").agg(F.min("distance").alias("nearest")), f"{path}/nearest-{turn}")
-        window = compared.join(nearest, "pivot").filter(f"not close or distance >= nearest - {1 - percent / 100 + 1e-9}")
-        regions = (window.select("pivot", "set", (~F.col("close")).alias("open"), F.explode("own").alias("shingle"))
-                   .select(F.xxhash64("pivot", "shingle").alias("region"), "set", "open"))
         turn += 1
-        pairs = _to_pivots(regions, f"{path}/pairs-{turn}")
+        pairs = _next_pairs(compared, percent, f"{path}/pairs-{turn}")
     return links if links is not None else pairs.select(F.col("set").alias("high"), F.col("pivot").alias("low"))
 
 
@@ -125,15 +149,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     component is null if it has no other row.
     """
     path = new_scratch_path(docs.sparkSession, "jaccard-join")
-    counts = shingle_counts(docs, size)
-    signed = write_table(_signatures(docs, size, percent, counts), f"{path}/signed")
+    signed = write_table(_signatures(docs, size, percent), f"{path}/signed")
     keys = ["key", "key2"]
-    distinct = (signed.filter("n_shingles > 0").groupBy(*keys)
-                .agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix")))
-    sets = write_table(distinct.orderBy("n").withColumn("set", F.monotonically_increasing_id()), f"{path}/sets")
+    distinct = signed.filter("n_shingles > 0").groupBy(*keys).agg(F.min("code").alias("code"), F.min("doc_id").alias("doc_id"))
+    sets = write_table(distinct.orderBy("code").withColumn("set", F.monotonically_increasing_id()), f"{path}/sets")
     # An id that is null for all rows of a set still leads to its text.
     found = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "text")
-    links = link_sets(found, sets.withColumn("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63)))), size, percent, counts, path)
+    links = link_sets(found, signed, sets.withColumn("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63)))), size, percent, path)
     roots = components(links)
     grouped = write_table(sets.select("set", *keys, "doc_id").join(roots, F.col("set") == F.col("node"), "left")
                           .select(*keys, "doc_id", F.coalesce("root", "set").alias("root")), f"{path}/grouped")

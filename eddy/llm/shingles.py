@@ -1,36 +1,26 @@
-"""Sets of word shingles, in an order that all texts share."""
+"""Sets of word shingles, and keys by which similar sets meet."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from eddy.llm.hashed_counts import hashed_counts
-from eddy.llm.words import Words, mix, ngrams, slices, words
+from eddy.llm.words import Words, mix, ngrams, words
 
-SLOTS = 1 << 18
+#: Sizes from one power of this number to the next are divided into as many parts.
+BAND = 1.5
+#: Parts beyond the needed ones, so that sets with up to this many empty parts can leave those out.
+SPARE = 2
 
 
-def shingle_counts(docs: DataFrame, size: int, slots: int = SLOTS) -> np.ndarray:
-    """How many shingles of all texts fall into each slot."""
-    def add(batch: pa.RecordBatch, counts: np.ndarray) -> None:
-        for part in slices(batch["text"]):
-            found = ngrams(words(part, fold_case=True), size)
-            counts[0] += np.bincount((found.hashes % np.uint64(slots)).astype(np.int64), minlength=slots)
-
-    return hashed_counts(docs.select("text"), slots, 1, add)[0]
-
-
-def shingle_sets(texts: pa.Array, size: int, counts: np.ndarray) -> Words:
-    """The distinct shingles of every text, those in rare slots first.
+def shingle_sets(texts: pa.Array, size: int) -> Words:
+    """The distinct shingles of every text in rising order.
 
     A text with fewer than ``size`` words has its whole sequence as one shingle, and a text without words has none.
     """
     found = ngrams(words(texts, fold_case=True), size)
     row = np.repeat(np.arange(len(texts)), np.diff(found.first))
-    often = counts[(found.hashes % np.uint64(len(counts))).astype(np.int64)]
-    order = np.lexsort((found.hashes, often, row))
+    order = np.lexsort((found.hashes, row))
     hashes, row = found.hashes[order], row[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
@@ -44,3 +34,37 @@ def set_keys(sets: Words) -> tuple[np.ndarray, np.ndarray]:
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets.hashes ^ np.uint64(salt)))])
         keys.append((total[sets.first[1:]] - total[sets.first[:-1]]).view(np.int64))
     return keys[0], keys[1]
+
+
+def part_keys(sets: Words, percent: int) -> Words:
+    """Keys of which any two different sets that overlap by ``percent`` of their union share at least one.
+
+    A hash deals each set's shingles to parts. If there are more parts than shingles in which two such sets
+    can differ, one part is the same in both. Their number follows from the smaller set's size, in bands of sizes;
+    a set has keys for every band in which its smaller partners can be.
+    """
+    n = np.diff(sets.first)
+    bounds = np.unique(np.ceil(BAND ** np.arange(64)).astype(np.int64))
+    own, least = (np.searchsorted(bounds, x, side="right") - 1 for x in (n, -(-n * percent // 100)))
+    spread = mix(sets.hashes ^ np.uint64(0x2545F4914F6CDD1D))
+    rows, keys = [], []
+    for band in range(max(least.min(initial=0), 0), own.max(initial=-1) + 1):
+        differ = int((bounds[band + 1] - 1) * (100 - percent) // percent)
+        taken = np.flatnonzero((least <= band) & (band <= own) & (n > 0))
+        if not differ or not len(taken):
+            continue  # sets this small are equal or too different
+        parts = differ + 1 + SPARE
+        sizes = n[taken]
+        at = np.arange(sizes.sum()) + np.repeat(sets.first[taken] - np.cumsum(sizes) + sizes, sizes)
+        place = np.repeat(np.arange(len(taken)) * parts, sizes) + (spread[at] % np.uint64(parts)).astype(np.int64)
+        total = np.zeros(len(taken) * parts, np.uint64)
+        np.add.at(total, place, spread[at])
+        empty = (np.bincount(place, minlength=len(total)) == 0).reshape(-1, parts)
+        used = np.flatnonzero(~empty | (empty.sum(axis=1) > SPARE)[:, None])
+        keys.append(mix(total[used] ^ mix((used % parts + (band << 32)).astype(np.uint64))))
+        rows.append(taken[used // parts])
+    if not rows:
+        return Words(np.empty(0, np.uint64), np.zeros(len(n) + 1, np.int64))
+    row, key = np.concatenate(rows), np.concatenate(keys)
+    order = np.argsort(row, kind="stable")
+    return Words(key[order], np.searchsorted(row[order], np.arange(len(n) + 1)))

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from eddy.llm import jaccard_join
 from eddy.llm.components import components
 from eddy.llm.jaccard_join import near_duplicates
 
@@ -25,7 +26,8 @@ def plain(docs, size, percent):
 
 
 @pytest.mark.parametrize(("seed", "size", "percent"), [(1, 3, 90), (2, 2, 80), (3, 1, 60), (4, 1, 50)])
-def test_equals_all_pairs(spark, seed, size, percent):
+def test_equals_all_pairs(spark, monkeypatch, seed, size, percent):
+    monkeypatch.setattr(jaccard_join, "SMALL", 3 if seed % 2 else 32)
     chance = random.Random(seed)
     vocabulary = [f"w{i}" for i in range(400)]
     docs = []
