@@ -73,11 +73,10 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 def _first_pairs(signed: DataFrame, sets: DataFrame, path: str) -> DataFrame:
     """Pairs of set and pivot for all sets that agree in a part."""
     parts = signed.select("code", F.explode("parts").alias("region"))
-    several = write_table(parts.groupBy("region").agg(F.min("code").alias("least"), F.max("code").alias("most"))
-                          .filter("least < most").select("region"), f"{path}/several")
+    several = write_table(parts.groupBy("region").count().filter("count > 1").select("region"), f"{path}/several")
     # A code can stand for several sets of one size; all of them go on.
     members = write_table(parts.join(several, "region").distinct().join(sets.select("code", "set"), "code").select("region", "set"), f"{path}/members")
-    sizes = write_table(members.groupBy("region").agg(F.count("*").alias("n")), f"{path}/sizes")
+    sizes = write_table(members.groupBy("region").agg(F.count("*").alias("n")).filter("n > 1"), f"{path}/sizes")
     met = write_table(members.join(sizes, "region").groupBy("set").agg(F.sum("n").alias("met")), f"{path}/met")
     pivots = write_table(members.join(met, "set").groupBy("region").agg(F.max(F.struct("met", "set")).alias("pivot"))
                          .select("region", "pivot.set").withColumnRenamed("set", "pivot"), f"{path}/pivots")
@@ -91,26 +90,37 @@ def _next_pairs(compared: DataFrame, percent: int, path: str) -> DataFrame:
     # Close to the pivot at d, a set may be close to one at e only if e - d is within the allowed distance.
     nearest = write_table(again.filter("not close").groupBy("pivot").agg(F.min("distance").alias("nearest")), f"{path}-nearest")
     window = again.join(nearest, "pivot").filter(f"not close or distance >= nearest - {1 - percent / 100 + 1e-9}")
-    differences = write_table(window.select("pivot", "set", "close", "n", "more", F.size("differs").alias("d"), F.explode("differs").alias("shingle")),
-                              f"{path}-differences")
+    differences = write_table(
+        window.select("pivot", "set", "close", "distance", "n", "more", F.size("differs").alias("d"), F.explode("differs").alias("shingle")),
+        f"{path}-differences")
     often = write_table(differences.groupBy("pivot", "shingle").agg(F.count("*").alias("often"), F.min("close").alias("all_close"))
                         .filter("often > 1 and not all_close").select("pivot", "shingle", "often"), f"{path}-often")
     # The rarest differences come first, and those that nobody shares before them. A close pair shares one of
     # the first ones of both sets: all but the number that they must share, and 1.
     alone = F.col("d") - F.count("*").over(Window.partitionBy("pivot", "set"))
     rank = alone + F.row_number().over(Window.partitionBy("pivot", "set").orderBy("often", "shingle"))
-    half = (F.col("d") - (100 - percent) / (100 + percent) * F.greatest("more", F.lit(0))) / 2
-    first = F.when(F.col("close"), F.col("d") - F.floor(half - 1e-9)).otherwise(F.floor(F.col("n") * (100 - percent) / percent) + 1)
-    members = (differences.join(often, ["pivot", "shingle"]).withColumns({"rank": rank, "first": first}).filter("rank <= first")
-               .select(F.xxhash64("pivot", "shingle").alias("region"), "set", (~F.col("close")).alias("open")))
-    members = write_table(members, f"{path}-members")
-    regions = write_table(members.groupBy("region").agg(F.count("*").alias("n"), F.max("open").alias("any"), F.min("set").alias("pivot"))
-                          .filter("n > 1 and any"), f"{path}-regions")
-    small = members.join(regions.filter(F.col("n") <= SMALL).select("region"), "region")
-    other = small.select("region", F.col("set").alias("pivot"), F.col("open").alias("other_open"))
-    each = small.join(other, "region").filter("set > pivot and (open or other_open)").select("set", "pivot", F.lit(False).alias("by_pivot"))
-    large = (members.join(regions.filter(F.col("n") > SMALL).select("region", "pivot"), "region").filter("set != pivot")
-             .select("set", "pivot", F.lit(True).alias("by_pivot")))
+    # Beside a set that is not close to the pivot, more than half are shared. The set itself may share less with one that is close.
+    half = F.col("d") - F.floor((F.col("d") - (100 - percent) / (100 + percent) * F.greatest("more", F.lit(0))) / 2 - 1e-9)
+    first = F.when(F.col("close"), half).otherwise(F.floor(F.col("n") * (100 - percent) / percent) + 1)
+    members = write_table(
+        differences.join(often, ["pivot", "shingle"]).withColumns({"rank": rank, "half": half, "first": first}).filter("rank <= first")
+        .select(F.xxhash64("pivot", "shingle").alias("region"), "set", "close", "distance", (F.col("rank") <= F.col("half")).alias("in_half")),
+        f"{path}-members")
+    regions = write_table(
+        members.groupBy("region").agg(F.count_if("close").alias("n_close"), F.count_if(~F.col("close")).alias("n_open"),
+                                      F.count_if(F.col("in_half") & ~F.col("close")).alias("n_half"),
+                                      F.min(F.struct("distance", "set")).alias("nearest"))
+        .select("region", (F.col("n_close") > 0).alias("mixed"), F.col("nearest.set").alias("pivot"),
+                F.when(F.col("n_close") == 0, F.col("n_half")).when(F.col("n_open") > 0, F.col("n_close") + F.col("n_open")).otherwise(0).alias("size"))
+        .filter("size > 1"), f"{path}-regions")
+    meeting = members.join(regions, "region").filter("mixed or in_half")
+    small = meeting.filter(F.col("size") <= SMALL).select("region", "set", "close", "distance", "in_half")
+    other = small.select("region", *[F.col(c).alias(f"other_{c}") for c in ("set", "close", "distance", "in_half")])
+    each = (small.join(other, "region")
+            .filter("set > other_set and not (close and other_close) and (close or other_close or in_half and other_in_half)")
+            .filter(f"abs(distance - other_distance) <= {1 - percent / 100 + 1e-9}")
+            .select("set", F.col("other_set").alias("pivot"), F.lit(False).alias("by_pivot")))
+    large = meeting.filter(F.col("size") > SMALL).filter("set != pivot").select("set", "pivot", F.lit(True).alias("by_pivot"))
     return write_table(each.union(large).groupBy("set", "pivot").agg(F.max("by_pivot").alias("by_pivot")), path)
 
 
