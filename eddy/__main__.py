@@ -2,8 +2,8 @@
 
     python -m eddy JOB DATA_DIR [--rows N] [--out PATH] [--side DIR] [--master URL]
 
-``--out`` writes the full result as parquet; otherwise the first ``--rows``
-rows are printed. ``--side`` names the folder for a job's side outputs
+``--out`` writes the full result as parquet; otherwise every row is
+printed, or the first ``--rows``. ``--side`` names the folder for a job's side outputs
 (quarantined lines, late rows, watermark reports) where the job has them. ``spark.checkpoint.dir`` must name a shared folder for jobs
 that write tables or keep streaming checkpoints.
 """
@@ -22,7 +22,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="eddy", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir")
-    parser.add_argument("--rows", type=int, default=20)
+    parser.add_argument("--rows", type=int, default=None)
     parser.add_argument("--out")
     parser.add_argument("--side")
     parser.add_argument("--master")

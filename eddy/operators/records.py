@@ -23,8 +23,11 @@ from eddy.functions.text import split_fields, split_lines
 
 
 def distinct_messages(messages: DataFrame, key: str = "msg_offset") -> DataFrame:
-    """One row per message of an at-least-once feed (copies share ``key`` and are equal)."""
-    return messages.dropDuplicates([key])
+    """One row per message of an at-least-once feed (copies share ``key`` and are equal).
+
+    In a feed with a ``partition`` column, copies share that as well.
+    """
+    return messages.dropDuplicates([key, *(c for c in messages.columns if c == "partition")])
 
 
 def _reason(line: Column, fields: Column, min_fields: int, checks: list[tuple[Column, str]]) -> Column:
@@ -72,10 +75,9 @@ def parse_details(messages: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-# Epoch milliseconds of 0001-01-02 and of the last millisecond of 9999-12-30:
-# the span a timestamp can hold and be read back by clients in any time zone.
-MIN_EPOCH_MS = -62_135_510_400_000
-MAX_EPOCH_MS = 253_402_214_399_999
+# The first and the last epoch millisecond of the years 1 to 9999, which a timestamp can hold.
+MIN_EPOCH_MS = -62_135_596_800_000
+MAX_EPOCH_MS = 253_402_300_799_999
 
 
 def parse_timed_events(messages: DataFrame, line: str = "line") -> DataFrame:

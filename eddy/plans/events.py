@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eddy.functions.timefmt import hour_start, millis_between, utc_date
 from eddy.operators import lateness, scans, sketches, topk, windows
 from eddy.plans import feeds
-from eddy.session import derived_table
+from eddy.session import new_scratch_path
 from eddy.sinks.tables import merge_latest, overwrite_partitions
 
 WINDOW_MS = 3_000
@@ -126,10 +126,9 @@ def event_window_counts_to_table(spark: SparkSession, data_dir: str,
                                  table: str | None = None) -> DataFrame:
     """Write per-key window counts partitioned by UTC day; a rerun replaces only its days.
 
-    Without ``table`` the table lives under the shared checkpoint folder, at a
-    path derived from ``data_dir``. Returns the table's contents.
+    Without ``table`` a new one is made under the shared checkpoint folder. Returns the table's contents.
     """
-    table = table or derived_table(spark, "event_window_counts", data_dir)
+    table = table or new_scratch_path(spark, "event-window-counts")
     counts = event_tumbling_counts(spark, data_dir).select(
         utc_date(F.col("window_start")).alias("day"), "key", "window_start", "n"
     )
@@ -157,17 +156,16 @@ def late_rows_per_key_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_window_correction(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Per key and window: on-time, late and total counts, the corrected window counts.
 
-    The counts are merged into a window table keyed by key and window start
-    (by default under the shared checkpoint folder, at a path derived from
-    ``data_dir``); the computed counts are returned.
+    The counts are merged into a window table keyed by key and window start, where those of the newest run
+    replace older ones. Without ``table`` a new one is made under the shared checkpoint folder. The computed counts are returned.
     """
-    table = table or derived_table(spark, "window_counts", data_dir)
+    table = table or new_scratch_path(spark, "window-counts")
     out = labelled(spark, data_dir).groupBy("key", "window_start").agg(
         F.count(F.when(~F.col("is_late"), 1)).alias("on_time"),
         F.count(F.when(F.col("is_late"), 1)).alias("late"),
         F.count(F.lit(1)).alias("total"),
     )
-    merge_latest(out, table, ["key", "window_start"], F.col("total"))
+    merge_latest(out, table, ["key", "window_start"], F.current_timestamp())
     return out
 
 

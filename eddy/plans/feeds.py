@@ -106,7 +106,7 @@ f AS (SELECT *, CASE WHEN line <> '' AND regexp_replace(line, ',+$', '') = '' TH
 SELECT msg_offset, arrived_at, fields[1] AS key, TRY_CAST(fields[2] AS BIGINT) AS epoch_ms,
        make_timestamp(TRY_CAST(fields[2] AS BIGINT) * 1000) AS ts
 FROM f WHERE line IS NOT NULL AND len(fields) >= 2 AND regexp_full_match(fields[2], '-?[0-9]+')
-  AND TRY_CAST(fields[2] AS BIGINT) BETWEEN -62135510400000 AND 253402214399999
+  AND TRY_CAST(fields[2] AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
 """
 
 

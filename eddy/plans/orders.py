@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eddy.functions.timefmt import hour_start, millis_between, parse_utc_datetime
 from eddy.operators import joins, records
 from eddy.plans import feeds
-from eddy.session import derived_table
+from eddy.session import new_scratch_path
 from eddy.sinks.jdbc import append_jdbc
 from eddy.sinks.tables import merge_latest, read_latest
 from eddy.sources.tables import read_table
@@ -176,10 +176,9 @@ def order_result_upsert(spark: SparkSession, data_dir: str, table: str | None =
     Each order id keeps the result of its latest pair (later ``logged_at`` of
     its two messages, then later detail offset, then later item offset).
     Merging the same input again leaves the table unchanged. Without
-    ``table`` it lives under the shared checkpoint folder, at a path derived
-    from ``data_dir``.
+    ``table`` a new one is made under the shared checkpoint folder.
     """
-    table = table or derived_table(spark, "order_results", data_dir)
+    table = table or new_scratch_path(spark, "order-results")
     pairs = joins.with_result_text(order_pairs(spark, data_dir))
     rank = F.struct(F.greatest("item_logged_at", "detail_logged_at").alias("t"),
                     F.col("detail_offset"), F.col("item_offset"))

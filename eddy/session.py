@@ -8,7 +8,6 @@ temporary folder.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,16 +53,6 @@ def new_scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/eddy/{name}-{uuid.uuid4().hex}"
 
 
-def derived_table(spark: SparkSession, name: str, data_dir: str) -> str:
-    """A stable table path under the shared folder for job ``name`` over ``data_dir``.
-
-    Re-running a job on the same input reaches the same table, so keyed merges
-    and day-partitioned rewrites see their earlier results.
-    """
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/eddy/tables/{name}/{digest}"
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder on its file system (local, HDFS, S3...)."""
     jvm = spark.sparkContext._jvm

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-def print_rows(df: DataFrame, n: int = 20, truncate: bool = False) -> None:
-    """Print the first ``n`` rows of a batch result."""
-    df.show(n, truncate=truncate)
+def print_rows(df: DataFrame, n: int | None = None) -> None:
+    """Print every row of a batch result, or the first ``n``, one partition at a time."""
+    print(*df.columns, sep="\t")
+    for row in (df if n is None else df.limit(n)).toLocalIterator():
+        print(*row, sep="\t")
 
 
 def console_stream(df: DataFrame, output_mode: str = "append",

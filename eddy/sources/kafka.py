@@ -27,10 +27,14 @@ def kafka_options(brokers: str, topic: str, group_id: str | None = None,
 
 def read_kafka(spark: SparkSession, brokers: str, topic: str, group_id: str | None = None,
                stream: bool = True) -> DataFrame:
-    """Messages of ``topic`` as ``msg_offset, logged_at, line`` (value decoded as UTF-8)."""
+    """Messages of ``topic`` as ``partition, msg_offset, logged_at, line`` (value decoded as UTF-8).
+
+    Offsets repeat between partitions; only both together tell messages apart.
+    """
     reader = spark.readStream if stream else spark.read
     raw = reader.format("kafka").options(**kafka_options(brokers, topic, group_id)).load()
     return raw.select(
+        "partition",
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("logged_at"),
         F.col("value").cast("string").alias("line"),

@@ -21,12 +21,14 @@ def word_totals_stream(lines: DataFrame, line: str = "line") -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def readings_window_stats_stream(readings: DataFrame, delay: str = "10 seconds") -> DataFrame:
+def readings_window_stats_stream(readings: DataFrame, delay: str | None = None) -> DataFrame:
     """Per key and 10 s arrival window: rows, values, total, min, max (update mode).
 
-    Arrival times never fall, so the watermark only retires finished windows.
+    Files may come in any order of arrival time, so every window stays open and the state grows
+    with their number. With a ``delay``, windows that lie further back are closed, and their later readings are lost.
     """
-    out = windows.windowed(readings.withWatermark("arrived_at", delay), ["key"], "arrived_at", 10).agg(
+    readings = readings.withWatermark("arrived_at", delay) if delay else readings
+    out = windows.windowed(readings, ["key"], "arrived_at", 10).agg(
         F.count(F.lit(1)).alias("rows"), F.count("value").alias("values"),
         F.sum(F.col("value").cast("bigint")).alias("total"),
         F.min("value").alias("min_value"), F.max("value").alias("max_value"),

@@ -173,3 +173,11 @@ def test_fan_out_stream_reads_once(spark, cut_dir):
 def test_event_window_listing_stream(spark, sf0001, cut_dir):
     got = streams.stream_event_window_listing(spark, cut_dir, max_files=1)
     assert same(got, events.event_window_listing_job(spark, sf0001))
+
+
+def test_readings_in_files_of_falling_time_all_count(spark, scratch):
+    for k in range(3):
+        rows = spark.range(4).selectExpr("id as seq", "1L as key", "1 as value", f"timestamp_seconds({1000 * (3 - k)} + id) as arrived_at")
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/keyed_readings.parquet")
+    got = streams.stream_readings_window_stats(spark, scratch, max_files=1)
+    assert sum(r["rows"] for r in got.collect()) == 12

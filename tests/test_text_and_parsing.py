@@ -59,12 +59,14 @@ def test_parse_details_keeps_text(spark):
 def test_parse_timed_events_plain_integers(spark):
     lines = ["k,1461756862000", "k, 1461756862000", "k,1461756862000\r", "k|1461756862000", "k",
              "k,1777858463.184e3", ",5", "K,-7,extra", "k,+5", "k,99999999999999999999", None, "k,1777854550",
-             "k,9223372036854775807", "k,-62135510400000", "k,-62135596800000"]
-    parsed = records.parse_timed_events(_messages(spark, lines)).orderBy("msg_offset").collect()
+             "k,9223372036854775807", "k,-62135596800000", "k,-62135596800001",
+             "k,253402300799999", "k,253402300800000"]
+    parsed = records.parse_timed_events(_messages(spark, lines)).orderBy("msg_offset").selectExpr(
+        "msg_offset", "key", "epoch_ms", "reason", "if(msg_offset = 0, ts, null) ts").collect()
     valid = {r.msg_offset: (r.key, r.epoch_ms) for r in parsed if r.reason is None}
     assert valid == {0: ("k", 1461756862000), 6: ("", 5), 7: ("K", -7), 11: ("k", 1777854550),
-                     13: ("k", -62135510400000)}
-    assert [r.reason for r in parsed if r.msg_offset in (12, 14)] == ["time out of range"] * 2
+                     13: ("k", -62135596800000), 15: ("k", 253402300799999)}
+    assert [r.reason for r in parsed if r.msg_offset in (12, 14, 16)] == ["time out of range"] * 3
     assert parsed[0].ts.isoformat() == "2016-04-27T11:34:22"
 
 
@@ -92,3 +94,9 @@ def test_with_event_time_casts(spark):
     df = spark.createDataFrame([("2016-04-27 11:34:22",)], "ts string")
     out = with_event_time(df, "ts", "10 seconds")
     assert dict(out.dtypes)["ts"] == "timestamp"
+
+
+def test_equal_offsets_of_two_partitions_are_two_messages(spark):
+    rows = [(0, 5, "a"), (1, 5, "b"), (1, 5, "b")]
+    messages = spark.createDataFrame(rows, "partition int, msg_offset long, line string")
+    assert sorted(r.line for r in records.distinct_messages(messages).collect()) == ["a", "b"]
