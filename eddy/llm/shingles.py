@@ -8,9 +8,7 @@ import pyarrow as pa
 from eddy.llm.words import Words, mix, ngrams, words
 
 #: Sizes from one power of this number to the next are divided into as many parts.
-BAND = 1.5
-#: Parts beyond the needed ones, so that sets with up to this many empty parts can leave those out.
-SPARE = 2
+BAND = 1.25
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Words:
@@ -36,12 +34,24 @@ def set_keys(sets: Words) -> tuple[np.ndarray, np.ndarray]:
     return keys[0], keys[1]
 
 
+def _spare_parts(differ: int, least: int) -> int:
+    """Parts beyond ``differ + 1``, so that sets of ``least`` shingles or more rarely have more empty parts than these."""
+    spare = 2
+    for _ in range(8):
+        parts = differ + 1 + spare
+        empty = parts * np.exp(-least / parts)
+        spare = int(2 + empty + 2 * np.sqrt(empty))
+    # When two sets can differ in most shingles, some parts are always empty.
+    return spare if spare <= differ + 2 else 2
+
+
 def part_keys(sets: Words, percent: int) -> Words:
     """Keys of which any two different sets that overlap by ``percent`` of their union share at least one.
 
     A hash deals each set's shingles to parts. If there are more parts than shingles in which two such sets
     can differ, one part is the same in both. Their number follows from the smaller set's size, in bands of sizes;
-    a set has keys for every band in which its smaller partners can be.
+    a set has keys for every band in which its smaller partners can be. Empty parts say nothing about a text, so there are
+    spare parts, and only a set with more empty parts than those has keys for them.
     """
     n = np.diff(sets.first)
     bounds = np.unique(np.ceil(BAND ** np.arange(64)).astype(np.int64))
@@ -53,14 +63,15 @@ def part_keys(sets: Words, percent: int) -> Words:
         taken = np.flatnonzero((least <= band) & (band <= own) & (n > 0))
         if not differ or not len(taken):
             continue  # sets this small are equal or too different
-        parts = differ + 1 + SPARE
+        spare = _spare_parts(differ, int(bounds[band]))
+        parts = differ + 1 + spare
         sizes = n[taken]
         at = np.arange(sizes.sum()) + np.repeat(sets.first[taken] - np.cumsum(sizes) + sizes, sizes)
         place = np.repeat(np.arange(len(taken)) * parts, sizes) + (spread[at] % np.uint64(parts)).astype(np.int64)
         total = np.zeros(len(taken) * parts, np.uint64)
         np.add.at(total, place, spread[at])
         empty = (np.bincount(place, minlength=len(total)) == 0).reshape(-1, parts)
-        used = np.flatnonzero(~empty | (empty.sum(axis=1) > SPARE)[:, None])
+        used = np.flatnonzero(~empty | (empty.sum(axis=1) > spare)[:, None])
         keys.append(mix(total[used] ^ mix((used % parts + (band << 32)).astype(np.uint64))))
         rows.append(taken[used // parts])
     if not rows:
