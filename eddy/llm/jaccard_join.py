@@ -90,9 +90,7 @@ def _next_pairs(compared: DataFrame, percent: int, path: str) -> DataFrame:
     # Close to the pivot at d, a set may be close to one at e only if e - d is within the allowed distance.
     nearest = write_table(again.filter("not close").groupBy("pivot").agg(F.min("distance").alias("nearest")), f"{path}-nearest")
     window = again.join(nearest, "pivot").filter(f"not close or distance >= nearest - {1 - percent / 100 + 1e-9}")
-    differences = write_table(
-        window.select("pivot", "set", "close", "distance", "n", "more", F.size("differs").alias("d"), F.explode("differs").alias("shingle")),
-        f"{path}-differences")
+    differences = window.select("pivot", "set", "close", "distance", "n", "more", F.size("differs").alias("d"), F.explode("differs").alias("shingle"))
     often = write_table(differences.groupBy("pivot", "shingle").agg(F.count("*").alias("often"), F.min("close").alias("all_close"))
                         .filter("often > 1 and not all_close").select("pivot", "shingle", "often"), f"{path}-often")
     # The rarest differences come first, and those that nobody shares before them. A close pair shares one of
