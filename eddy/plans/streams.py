@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eddy.operators import records
+from eddy.operators.joins import latest_pair_per_order, with_result_text
 from eddy.plans import feeds
 from eddy.session import new_scratch_path
 from eddy.sources.tables import read_table_stream
@@ -62,14 +63,17 @@ def _order_streams(spark: SparkSession, data_dir: str, max_files: int | None):
     return valid(feeds.ITEM_FEED, records.parse_items), valid(feeds.DETAIL_FEED, records.parse_details)
 
 
+def _live_pairs(spark: SparkSession, data_dir: str, root: str, max_files: int | None) -> DataFrame:
+    items, details = _order_streams(spark, data_dir, max_files)
+    finish(to_batches(orders.tagged_orders(items, details), root, orders.pair_batches(root)))
+    return with_result_text(orders.final_pairs(spark, root))
+
+
 def stream_order_pairing(spark: SparkSession, data_dir: str, root: str | None = None,
                          max_files: int | None = None) -> DataFrame:
-    """The one-slot order pairing on live feeds, stored slots kept across restarts."""
-    root = _root(spark, root, "stream_order_pairing")
-    items, details = _order_streams(spark, data_dir, max_files)
-    pairs = orders.pair_orders_stream(orders.tagged_orders(items, details))
-    finish(to_parquet(pairs, root))
-    return read_output(spark, f"{root}/out").select("item_offset", "detail_offset", "order_id", "result")
+    """The one-slot order pairing on live feeds that may advance unevenly, stored rows kept across restarts."""
+    pairs = _live_pairs(spark, data_dir, _root(spark, root, "stream_order_pairing"), max_files)
+    return pairs.select("item_offset", "detail_offset", "order_id", "result")
 
 
 def stream_order_join(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -83,17 +87,8 @@ def stream_order_join(spark: SparkSession, data_dir: str, root: str | None = Non
 
 def stream_order_result_upsert(spark: SparkSession, data_dir: str, root: str | None = None,
                                max_files: int | None = None) -> DataFrame:
-    """Pairs of the live pairing merged per micro-batch into a table keyed by order id."""
-    from eddy.sinks.tables import read_latest
-
-    root = _root(spark, root, "stream_order_result_upsert")
-    items, details = _order_streams(spark, data_dir, max_files)
-    pairs = orders.pair_orders_stream(orders.tagged_orders(items, details))
-    finish(to_batches(pairs, root, orders.merge_results(f"{root}/table")))
-    table = read_latest(spark, f"{root}/table")
-    if table is None:
-        return spark.createDataFrame([], "order_id string, result string, item_offset long, detail_offset long")
-    return table.select("order_id", "result", "item_offset", "detail_offset")
+    """The current result of every order id: the latest pair of the live pairing."""
+    return latest_pair_per_order(_live_pairs(spark, data_dir, _root(spark, root, "stream_order_result_upsert"), max_files))
 
 
 def stream_split_late(spark: SparkSession, data_dir: str, root: str | None = None,

@@ -1,110 +1,95 @@
-"""Order streams: the one-slot pairing, the inner join and the keyed result merge.
+"""Order streams: the one-slot pairing and the inner join.
 
-* :func:`pair_orders_stream` keeps, per order id, one stored item and one
-  stored detail in the state store and applies the pairing rules of
-  :mod:`eddy.operators.joins` row by row, in merged arrival order within a
-  micro-batch. Stored rows never expire unless ``max_wait`` is given.
+* :func:`pair_batches` pairs the orders of two live feeds by the rules of
+  :mod:`eddy.operators.joins`. The feeds may advance unevenly: a row waits
+  until both have passed its time. Each order id keeps at most one row, its
+  stored item or detail, which never expires.
 * :func:`join_orders_stream` is Spark's stream-stream inner join: each match
   is emitted once, whichever side arrives first.
-* :func:`merge_results` merges each micro-batch of pairs into the keyed result
-  table, a numbered version per batch id, so a retried batch rewrites the
-  same version.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eddy.operators.joins import DETAIL, ITEM, with_result_text
-from eddy.sinks.tables import merge_latest
+from eddy.operators.joins import DETAIL, ITEM, pair_orders
+from eddy.session import is_directory
+from eddy.sinks.tables import write_table
+from eddy.streaming.runner import batch_path, read_output
+
+ROW_SCHEMA = ("order_id string, logged_at timestamp, side int, msg_offset long, "
+              "product_name string, price double, create_time string, address string")
+ROW_COLUMNS = [c.split()[0] for c in ROW_SCHEMA.split(", ")]
+PAIR_SCHEMA = ("item_offset long, item_pos int, detail_offset long, detail_pos int, order_id string, product_name string, "
+               "price double, create_time string, address string, item_logged_at timestamp, detail_logged_at timestamp")
 
-# Functions of this module run inside Python workers; ship them by value so
-# that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SLOT_STATE = (
-    "has_item boolean, i_offset long, i_pos int, i_t long, i_name string, i_price double, "
-    "has_detail boolean, d_offset long, d_pos int, d_t long, d_time string, d_address string"
-)
-PAIR_SCHEMA = (
-    "order_id string, item_offset long, item_pos int, item_t long, product_name string, price double, "
-    "detail_offset long, detail_pos int, detail_t long, create_time string, address string"
-)
-_EMPTY_SLOTS = (False, None, None, None, None, None, False, None, None, None, None, None)
+def tagged_orders(items: DataFrame, details: DataFrame) -> DataFrame:
+    """Valid items and details as one frame, told apart by ``side``."""
+    both = items.withColumn("side", F.lit(ITEM)).unionByName(details.withColumn("side", F.lit(DETAIL)), allowMissingColumns=True)
+    return both.select(ROW_COLUMNS)
 
 
-def tagged_orders(items: DataFrame, details: DataFrame, pos: str | None = None) -> DataFrame:
-    """Valid items and details as one frame of tagged rows with times in microseconds."""
-    pos_col = F.col(pos).cast("int") if pos else F.lit(0)
+def _pair(rows: DataFrame) -> DataFrame:
+    return pair_orders(rows.filter(F.col("side") == ITEM), rows.filter(F.col("side") == DETAIL))
 
-    def tag(df: DataFrame, side: int) -> DataFrame:
-        is_item = side == ITEM
-        return df.select(
-            "order_id", F.lit(side).alias("side"), F.col("msg_offset").alias("off"), pos_col.alias("pos"),
-            F.unix_micros("logged_at").alias("t"),
-            (F.col("product_name") if is_item else F.lit(None).cast("string")).alias("a"),
-            (F.col("price") if is_item else F.lit(None).cast("double")).alias("price"),
-            (F.lit(None).cast("string") if is_item else F.col("create_time")).alias("b"),
-            (F.lit(None).cast("string") if is_item else F.col("address")).alias("c"),
-        )
 
-    return tag(items, ITEM).unionByName(tag(details, DETAIL))
+def _stored(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The row that each order id has stored once its ``rows`` have given ``pairs``.
+
+    An item is stored unless it took a detail on arrival. From the first stored item on, the
+    latest item stays; before that, a detail stays if nothing came after it.
+    """
+    taken = pairs.filter("detail_logged_at < item_logged_at").groupBy("order_id").agg(F.count("*").alias("taken"))
+    row = F.struct(ROW_COLUMNS[1:])
+    is_item = F.col("side") == ITEM
+    seen = rows.groupBy("order_id").agg(F.count_if(is_item).alias("items"), F.max(F.when(is_item, row)).alias("item"),
+                                        F.max(row).alias("last"))
+    stored = F.when(F.col("items") > F.coalesce("taken", F.lit(0)), F.col("item")).when(F.col("last.side") == DETAIL, F.col("last"))
+    return (seen.join(taken, "order_id", "left").select("order_id", stored.alias("row"))
+            .filter("row is not null").select("order_id", "row.*"))
 
 
-PAIR_COLUMNS = [c.split()[0] for c in PAIR_SCHEMA.split(", ")]
-_ROW_FIELDS = ("side", "off", "pos", "t", "a", "price", "b", "c")
+def _rows_after(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame:
+    path = batch_path(root, name, batch_id)
+    return spark.read.schema(ROW_SCHEMA).parquet(path) if is_directory(spark, path) else spark.createDataFrame([], ROW_SCHEMA)
 
 
-def _pair_step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply the slot rules to one order id's rows of a micro-batch, in arrival order.
+def pair_batches(root: str):
+    """Handler pairing micro-batches of :func:`tagged_orders` into ``root/pairs``.
 
-    Groups are small (an order's few messages), so plain Python lists beat
-    per-group pandas sorting and frame building.
+    Each feed must bring its own rows in the order of ``logged_at``. Rows that the other feed has not passed yet go
+    to ``root/waiting``, stored ones to ``root/stored``; a batch reads only what the one before it left.
     """
-    slots = list(state.get) if state.exists else list(_EMPTY_SLOTS)
-    chunks = list(pdfs)
-    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    col = {name: rows[name].tolist() for name in _ROW_FIELDS}
-    n = len(col["side"])
-    order = sorted(range(n), key=lambda i: (col["t"][i], col["side"][i], col["off"][i], col["pos"][i]))
-    out = []
-    for i in order:
-        ident = [int(col["off"][i]), int(col["pos"][i]), int(col["t"][i])]
-        if col["side"][i] == ITEM:
-            if slots[6]:
-                out.append((key[0], *ident, col["a"][i], float(col["price"][i]), *slots[7:12]))
-                slots[6:12] = [False, None, None, None, None, None]
-            else:
-                slots[0:6] = [True, *ident, col["a"][i], float(col["price"][i])]
-        elif slots[0]:
-            out.append((key[0], *slots[1:6], *ident, col["b"][i], col["c"][i]))
-        else:
-            slots[6:12] = [True, *ident, col["b"][i], col["c"][i]]
-    state.update(tuple(slots))
-    if out:
-        yield pd.DataFrame.from_records(out, columns=PAIR_COLUMNS)
-
-
-def pair_orders_stream(tagged: DataFrame) -> DataFrame:
-    """One-slot-per-side pairing on a stream of :func:`tagged_orders` rows.
-
-    Returns the pair columns of :func:`eddy.operators.joins.pair_orders`
-    (with ``item_logged_at`` and ``detail_logged_at``) and ``result``.
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.unionByName(_rows_after(spark, root, "waiting", batch_id - 1)).persist()
+        # The latest row of either feed always waits, so the rows at hand tell how far both are.
+        reached = rows.groupBy("side").agg(F.max("logged_at").alias("t"))
+        passed = reached.agg(F.when(F.count("*") == 2, F.unix_micros(F.min("t")))).first()[0]
+        ready = F.lit(False) if passed is None else F.unix_micros("logged_at") < passed
+        going = rows.filter(ready).unionByName(_rows_after(spark, root, "stored", batch_id - 1)).persist()
+        pairs = write_table(_pair(going), batch_path(root, "pairs", batch_id))
+        write_table(_stored(going, pairs), batch_path(root, "stored", batch_id))
+        write_table(rows.filter(~ready), batch_path(root, "waiting", batch_id))
+        going.unpersist()
+        rows.unpersist()
+    return handle
+
+
+def final_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """All pairs after the end of input: those written, then those of rows still waiting.
+
+    The latter are not saved, so a resumed run can still put new rows between them.
     """
-    pairs = tagged.groupBy("order_id").applyInPandasWithState(
-        _pair_step, PAIR_SCHEMA, SLOT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    pairs = pairs.withColumn("item_logged_at", F.timestamp_micros("item_t")).withColumn(
-        "detail_logged_at", F.timestamp_micros("detail_t")
-    ).drop("item_t", "detail_t")
-    return with_result_text(pairs)
+    pairs = read_output(spark, f"{root}/pairs", PAIR_SCHEMA + ", batch_id int")
+    last = pairs.sparkSession.read.parquet(f"{root}/waiting").agg(F.max("batch_id")).first()[0] if is_directory(spark, f"{root}/waiting") else None
+    pairs = pairs.drop("batch_id")
+    if last is None:
+        return pairs
+    rest = _rows_after(spark, root, "stored", last).unionByName(_rows_after(spark, root, "waiting", last))
+    return pairs.unionByName(_pair(rest))
 
 
 def join_orders_stream(items: DataFrame, details: DataFrame, max_wait: str | None = None) -> DataFrame:
@@ -127,16 +112,3 @@ def join_orders_stream(items: DataFrame, details: DataFrame, max_wait: str | Non
         "item_offset", "detail_offset", F.col("i_order").alias("order_id"), "product_name", "price",
         "create_time", "address",
     )
-
-
-def merge_results(table: str):
-    """A micro-batch handler merging pairs into the keyed result table at ``table``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("order_id", "result", "item_offset", "detail_offset",
-                            "item_logged_at", "detail_logged_at")
-        rank = F.struct(F.greatest("item_logged_at", "detail_logged_at").alias("t"),
-                        F.col("detail_offset"), F.col("item_offset"))
-        merge_latest(rows.select("order_id", "result", "item_offset", "detail_offset",
-                                 rank.alias("_order")),
-                     table, ["order_id"], F.col("_order"), version=batch_id)
-    return handle

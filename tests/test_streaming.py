@@ -68,6 +68,20 @@ def test_order_pairing_stream(spark, sf0001, cut_dir):
     assert same(got, expected)
 
 
+@pytest.mark.parametrize("cuts", [(3, 1), (1, 3)])
+def test_order_pairing_with_uneven_feeds_and_a_restart(spark, sf0001, scratch, cuts):
+    parts = {}
+    for table, n in zip((feeds.ITEM_FEED, feeds.DETAIL_FEED), cuts):
+        parts[table] = offset_bounds(spark, sf0001, table, "msg_offset", n)
+        write_cuts(spark, sf0001, f"{scratch}/data", table, "msg_offset", parts[table], parts=(0, max(n - 1, 1)))
+    streams.stream_order_pairing(spark, f"{scratch}/data", root=f"{scratch}/job", max_files=1)
+    for (table, bounds), n in zip(parts.items(), cuts):
+        if n > 1:
+            write_cuts(spark, sf0001, f"{scratch}/data", table, "msg_offset", bounds, parts=(n - 1, n))
+    got = streams.stream_order_pairing(spark, f"{scratch}/data", root=f"{scratch}/job", max_files=1)
+    assert same(got, orders.order_enrichment_job(spark, sf0001).select(got.columns))
+
+
 def test_order_join_stream(spark, sf0001, cut_dir):
     got = streams.stream_order_join(spark, cut_dir, max_files=1)
     assert same(got, orders.enrich_orders(spark, sf0001))
