@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.llm.components import components
-from eddy.llm.shingles import part_keys, set_keys, shingle_sets
+from eddy.llm.shingles import PARITY_WORDS, parities, part_keys, set_keys, shingle_sets
 from eddy.llm.words import slices
 from eddy.session import new_scratch_path
 from eddy.sinks.tables import write_table
@@ -61,13 +61,24 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """Per document the keys of its set and all its shingles."""
+    """Per document the keys of its set, its size, its parities and all its shingles."""
     def step(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         sets = shingle_sets(texts, size)
         lists = pa.ListArray.from_arrays(pa.array(sets.first, pa.int32()), pa.array(sets.hashes.view(np.int64)))
-        return pa.RecordBatch.from_arrays([*map(pa.array, set_keys(sets)), lists], ["key", "key2", "shingles"])
+        bits = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * PARITY_WORDS, pa.int32()), pa.array(parities(sets)))
+        return pa.RecordBatch.from_arrays([*map(pa.array, (*set_keys(sets), np.diff(sets.first))), bits, lists],
+                                          ["key", "key2", "n", "parities", "shingles"])
 
-    return _by_parts(docs, "key long, key2 long, shingles array<long>", step)
+    return _by_parts(docs, "key long, key2 long, n long, parities array<long>, shingles array<long>", step)
+
+
+def _possible(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """Pairs without those that differ in too many parities to be close. Pairs with a pivot stay, as regions need their differences."""
+    one = shingles.select("set", "n", "parities")
+    other = shingles.select(F.col("set").alias("pivot"), F.col("n").alias("other_n"), F.col("parities").alias("other_parities"))
+    differ = sum((F.bit_count(F.get("parities", F.lit(i)).bitwiseXOR(F.get("other_parities", F.lit(i)))) for i in range(PARITY_WORDS)), F.lit(0))
+    kept = F.col("by_pivot") | (differ * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent))
+    return pairs.join(one, "set").join(other, "pivot").filter(kept).select("set", "pivot", "by_pivot")
 
 
 def _first_pairs(signed: DataFrame, sets: DataFrame, path: str) -> DataFrame:
@@ -128,8 +139,9 @@ def link_sets(docs: DataFrame, signed: DataFrame, sets: DataFrame, size: int, pe
     # Later regions hold no other sets than the first ones.
     met = write_table(pairs.select("set").union(pairs.select("pivot")).distinct().join(sets.drop("code"), "set"), f"{path}/compared-sets")
     texts = docs.select("doc_id", "text").join(met.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
-    shingles = _sets(texts, size).join(met, ["key", "key2"]).dropDuplicates(["set"]).select("set", "shingles")
-    shingles = write_table(shingles, f"{path}/shingles")
+    shingles = _sets(texts, size).join(met, ["key", "key2"]).dropDuplicates(["set"]).select("set", "n", "parities", "shingles")
+    found = write_table(shingles, f"{path}/shingles")
+    shingles = found.select("set", "shingles")
     of_pivot = shingles.select(F.col("set").alias("pivot"), F.col("shingles").alias("others"))
 
     links, turn = None, 0
@@ -138,7 +150,7 @@ def link_sets(docs: DataFrame, signed: DataFrame, sets: DataFrame, size: int, pe
         union = n + others - F.col("shared")
         differs = F.when(F.col("by_pivot"), F.concat(F.array_except("shingles", "others"), F.array_except("others", "shingles")))
         compared = write_table(
-            pairs.join(shingles, "set").join(of_pivot, "pivot").withColumn("shared", F.size(F.array_intersect("shingles", "others")))
+            _possible(pairs, found, percent).join(shingles, "set").join(of_pivot, "pivot").withColumn("shared", F.size(F.array_intersect("shingles", "others")))
             .select("set", "pivot", "by_pivot", n.alias("n"), (n - others).alias("more"), (100 * F.col("shared") >= percent * union).alias("close"),
                     (1 - F.col("shared") / union).alias("distance"), differs.alias("differs")), f"{path}/compared-{turn}")
         close = compared.filter("close").select(F.greatest("set", "pivot").alias("high"), F.least("set", "pivot").alias("low"))

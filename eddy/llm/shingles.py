@@ -9,6 +9,8 @@ from eddy.llm.words import Words, mix, ngrams, words
 
 #: Sizes from one power of this number to the next are divided into as many parts.
 BAND = 1.25
+#: 64-bit numbers that hold the parities of a set.
+PARITY_WORDS = 16
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Words:
@@ -34,6 +36,18 @@ def set_keys(sets: Words) -> tuple[np.ndarray, np.ndarray]:
     return keys[0], keys[1]
 
 
+def parities(sets: Words) -> np.ndarray:
+    """``PARITY_WORDS`` numbers for every set: bit i tells whether an odd number of its shingles hash to i.
+
+    Where two sets differ in a bit they differ in a shingle, so the bits never overstate how much they differ.
+    """
+    row = np.repeat(np.arange(len(sets.first) - 1), np.diff(sets.first))
+    bit = mix(sets.hashes ^ np.uint64(0x9FB21C651E98DF25)) % np.uint64(64 * PARITY_WORDS)
+    found = np.zeros((len(sets.first) - 1) * PARITY_WORDS, np.uint64)
+    np.bitwise_xor.at(found, row * PARITY_WORDS + (bit // np.uint64(64)).astype(np.int64), np.uint64(1) << (bit % np.uint64(64)))
+    return found.view(np.int64)
+
+
 def _spare_parts(differ: int, least: int) -> int:
     """Parts beyond ``differ + 1``, so that sets of ``least`` shingles or more rarely have more empty parts than these."""
     spare = 2
