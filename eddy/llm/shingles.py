@@ -68,7 +68,9 @@ def part_keys(sets: Words, percent: int) -> Words:
     spare parts, and only a set with more empty parts than those has keys for them.
     """
     n = np.diff(sets.first)
-    bounds = np.unique(np.ceil(BAND ** np.arange(64)).astype(np.int64))
+    # The last bound lies above the largest set. Batches share the series as far as it goes, and so the bands' numbers.
+    powers = int(np.log(n.max(initial=1)) / np.log(BAND)) + 3
+    bounds = np.unique(np.ceil(BAND ** np.arange(powers)).astype(np.int64))
     own, least = (np.searchsorted(bounds, x, side="right") - 1 for x in (n, -(-n * percent // 100)))
     spread = mix(sets.hashes ^ np.uint64(0x2545F4914F6CDD1D))
     rows, keys = [], []

@@ -2,11 +2,14 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from eddy.llm import jaccard_join
 from eddy.llm.components import components
 from eddy.llm.jaccard_join import near_duplicates
+from eddy.llm.shingles import part_keys
+from eddy.llm.words import Words, mix
 
 
 def shingles(text, size):
@@ -63,3 +66,14 @@ def test_empty_table(spark):
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(20)] + [(31, 30), (31, 30), (40, 30)], "high long, low long")
     assert {(r.node, r.root) for r in components(links).collect()} == {(i, 0) for i in range(1, 21)} | {(31, 30), (40, 30)}
+
+
+def test_parts_of_very_large_sets():
+    n = 1_400_000
+    hashes = mix(np.arange(n + 5, dtype=np.uint64))
+    small = hashes[:1000]
+    # Two sets that differ in five shingles, and a small one whose keys don't depend on them.
+    keys = part_keys(Words(np.concatenate([hashes[:n], hashes[5:], small]), np.array([0, n, 2 * n, 2 * n + 1000])), 90)
+    one, other, last = (keys.hashes[a:b] for a, b in zip(keys.first[:-1], keys.first[1:], strict=True))
+    assert len(np.intersect1d(one, other))
+    assert np.array_equal(last, part_keys(Words(small, np.array([0, 1000])), 90).hashes)
