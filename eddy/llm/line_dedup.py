@@ -76,7 +76,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         docs.select(*[c.alias(n) for n, c in _document().items()], F.posexplode(F.split("text", "\n")).alias("line", "text_line"))
         .select(*PLACE, F.xxhash64(line).alias("id"), F.hash(line).alias("id2"), F.regexp_count(line, F.lit(r"[^ \t-\r]+")).alias("words")),
         f"{path}/lines")
-    repeated = _stretches(_ranked(lines, ["id", "id2"], f"{path}/repeated"))
+    # Rows that agree in id and text are one document, whose lines count once.
+    repeated = _stretches(_ranked(lines, ["id", "id2"], f"{path}/repeated").dropDuplicates(PLACE))
     stretches = (repeated.groupBy(*DOCUMENT, "stretch").agg(F.sort_array(F.collect_list(F.struct("line", "words", "rank"))).alias("lines"))
                  .filter(F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"]) >= min_words))
     stretches = write_table(stretches.select(*DOCUMENT, "lines"), f"{path}/stretches")

@@ -50,5 +50,13 @@ def test_odd_rows(spark):
     assert [r.line for r in rows] == [1] * 8
 
 
+@pytest.mark.parametrize("doc_id", [1, None])
+def test_repeated_rows_with_short_lines(spark, doc_id):
+    passage = "\n".join(f"short line {i}" for i in range(60))
+    docs = [(doc_id, passage), (doc_id, passage), (2, f"before\n{passage}\nafter")]
+    rows = remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.text) for r in rows), key=str) == sorted([*docs[:2], (2, "before\nafter")], key=str)
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
