@@ -106,10 +106,10 @@ def pack(docs: DataFrame, tokenizer_path: str, contexts: tuple[int, ...] = CONTE
     partition at most, which is shorter than the smallest context and is to be padded.
     """
     with open(tokenizer_path, "rb") as file:
-        ranks = file.read()
+        tokenizer = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, largest = piece_encoder(ranks), contexts[0]
+        encoder, largest = piece_encoder(tokenizer), contexts[0]
         pool, turn = Pool(largest), []
         # Ids are unique and rise within a partition; the partition's number makes them so across all.
         base = TaskContext.get().partitionId() << 33
@@ -165,7 +165,7 @@ def _parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array]]:
 
 def default_tokenizer() -> str:
     """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

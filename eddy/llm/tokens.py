@@ -1,4 +1,4 @@
-"""Token ids of texts by byte-level BPE, from a file of token ranks.
+"""Token ids of texts by byte-level BPE, from a tokenizer's JSON file.
 
 The split pattern never lets a token reach across the boundary between a word and the white
 space behind it. Texts are therefore cut there, each distinct piece is encoded once per
@@ -7,28 +7,26 @@ worker, and a text's ids are gathered from its pieces.
 
 from __future__ import annotations
 
-import base64
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
+from tokenizers import Tokenizer
 
 from eddy.llm.words import WHITE_SPACE, hash_runs, utf8
 
-#: How byte-level BPE vocabularies of this kind split a text before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pieces that a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece. A piece is recognised by a 64-bit hash of its bytes."""
+    """Encodes texts piece by piece. A piece is recognised by a 64-bit hash of its bytes.
 
-    def __init__(self, ranks: bytes) -> None:
-        pairs = (line.split() for line in ranks.splitlines())
-        self._bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, special_tokens={},
-                                      mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+    Tokens that the file adds to the vocabulary, such as an end of text, stay whole where a text holds them. They have no white space.
+    """
+
+    def __init__(self, tokenizer: bytes) -> None:
+        self._bpe = Tokenizer.from_buffer(tokenizer)
         self._forget()
 
     def _forget(self) -> None:
@@ -47,7 +45,7 @@ class PieceEncoder:
         new = [k for k, h in enumerate(hashes) if h not in self._number]
         if new:
             raw = data.tobytes()
-            encoded = [self._bpe.encode_ordinary(raw[starts[i]:ends[i]].decode()) for i in at[new].tolist()]
+            encoded = [self._bpe.encode(raw[starts[i]:ends[i]].decode(), add_special_tokens=False).ids for i in at[new].tolist()]
             self._number.update(zip((hashes[k] for k in new), range(len(self._number), len(self._number) + len(new)), strict=True))
             self._ids = np.concatenate([self._ids, np.array([i for ids in encoded for i in ids], np.uint32)])
             self._first = np.concatenate([self._first, self._first[-1] + np.cumsum([len(ids) for ids in encoded])])
@@ -74,6 +72,6 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def piece_encoder(ranks: bytes) -> PieceEncoder:
-    """The worker's encoder for this vocabulary."""
-    return PieceEncoder(ranks)
+def piece_encoder(tokenizer: bytes) -> PieceEncoder:
+    """The worker's encoder for this tokenizer."""
+    return PieceEncoder(tokenizer)

@@ -4,8 +4,9 @@ import hashlib
 import os
 from collections import Counter
 
-import tiktoken
+import pyarrow as pa
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from eddy.llm.chat_format import format_conversations, format_digests
 from eddy.llm.exact_dedup import build_index, find_duplicates, text_digest
@@ -13,7 +14,7 @@ from eddy.llm.license_scan import find_licenses
 from eddy.llm.mixing import mix, schedule, shares
 from eddy.llm.packing import default_tokenizer, pack
 from eddy.llm.quality_rules import fit_quality_model, judge_quality
-from eddy.llm.tokens import PATTERN, piece_encoder
+from eddy.llm.tokens import piece_encoder
 from eddy.llm.toxicity import fit_severity_model, severity
 from eddy.llm.url_filter import filter_urls
 
@@ -61,16 +62,23 @@ def test_chat_reads_back(spark):
     assert (got[1].loss_chars, got[2].n_turns, got[2].loss_chars) == (11, 1, 0)
 
 
+def test_ids_equal_those_of_whole_texts():
+    # Made-up texts with the vocabulary's end mark in several places, and a very long run of white space.
+    texts = ["a <|endoftext|> b", "x<|endoftext|>y  <|endoftext|>", "<|endoftext|>\n\n <|endo", "it's  1\u00a0 \u3000 é\r\n", "", "a" + " " * 1_000_000 + "b"]
+    with open(default_tokenizer(), "rb") as file:
+        ids, ends = piece_encoder(file.read()).encode(pa.array(texts), 1)
+    plain = Tokenizer.from_file(default_tokenizer())
+    for text, a, b in zip(texts, ends[:-1], ends[1:], strict=True):
+        assert ids[a:b].tolist() == [*plain.encode(text).ids, 1]
+
+
 def test_packing_holds_every_id_once(spark):
     docs = [(i, "word é  x\n" * (i * 37 % 900)) for i in range(40)] + [(None, None)]
     pieces = pack(spark.createDataFrame(docs, DOCS).repartition(3), default_tokenizer()).collect()
-    with open(default_tokenizer(), "rb") as file:
-        ranks = file.read()
-    plain = piece_encoder(ranks)._bpe
-    assert isinstance(plain, tiktoken.Encoding) and plain._pat_str == PATTERN
+    plain = Tokenizer.from_file(default_tokenizer())
     for doc_id, text in docs:
         own = sorted((p.start, p.length, p.doc_tokens) for p in pieces if p.doc_id == doc_id)
-        assert sum(n for _, n, _ in own) == own[0][2] == len(plain.encode_ordinary(text or "")) + 1
+        assert sum(n for _, n, _ in own) == own[0][2] == len(plain.encode(text or "").ids) + 1
         assert [a for a, _, _ in own] == [sum(n for _, n, _ in own[:k]) for k in range(len(own))]
     for sequence in {p.sequence_id for p in pieces}:
         own = sorted((p.offset, p.length) for p in pieces if p.sequence_id == sequence)
