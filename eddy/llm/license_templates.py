@@ -1,7 +1,6 @@
 """Texts of common licenses, and the notices by which files and pages refer to them."""
 
-#: Pairs of an SPDX identifier and a text.
-TEMPLATES = (
+_TEXTS = (
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
 to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
@@ -58,3 +57,40 @@ commercial or non-commercial, and by any means."""),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 )
+
+_GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public
+License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} Public License for more details."""
+
+#: Their notices differ from the GPL's in a word or two, so each needs its own text for the closest one to be the right one.
+_GNU = (("LGPL-3.0", "Lesser General", "3"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-2.0", "Library General", "2"),
+        ("AGPL-3.0", "Affero General", "3"))
+
+_OTHERS = (
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Licensed under the ISC License."),
+    ("Apache-2.0", "Released under the Apache License, Version 2.0."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "Released under CC0 1.0."),
+    ("CC0-1.0", """To the extent possible under law, the author has waived all copyright and related or neighboring rights to this
+work."""),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", """This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International
+License."""),
+    ("CC-BY-NC-ND-4.0", """This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International
+License."""),
+    *((f"{spdx}-or-later", _GNU_NOTICE.format(name=name, version=version)) for spdx, name, version in _GNU),
+    *((f"{spdx}-only", f"This work is licensed under the GNU {name} Public License, version {version}.") for spdx, name, version in _GNU),
+)
+
+_NAMES = sorted({name for name, _ in _TEXTS + _OTHERS})
+
+#: Pairs of an SPDX identifier and a text.
+TEMPLATES = (*_TEXTS, *_OTHERS, *((name, f"SPDX-License-Identifier: {name}") for name in _NAMES))

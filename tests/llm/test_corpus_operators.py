@@ -46,6 +46,24 @@ def test_licenses(spark):
     assert not any(got[i] for i in (2, 3, 4, 5))
 
 
+def test_licenses_that_look_alike(spark):
+    notice = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} Public License as published "
+              "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.  This program is "
+              "distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY "
+              "or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU {0} Public License for more details.")
+    cases = [("GPL-3.0-or-later", notice.format("General")), ("LGPL-3.0-or-later", notice.format("Lesser General")),
+             ("AGPL-3.0-or-later", notice.format("Affero General")),
+             ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
+             ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+             ("BSD-3-Clause", "Released under the BSD 3-Clause License."), ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+             ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."), ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+             ("CC0-1.0", "Licensed under CC0 1.0."), ("MIT", "SPDX-License-Identifier: MIT"),
+             ("LGPL-2.1-or-later", "SPDX-License-Identifier: LGPL-2.1-or-later"), ("GPL-2.0-or-later", "SPDX-License-Identifier: GPL-2.0-or-later")]
+    docs = spark.createDataFrame([(i, f"Some words before.\n{text}\nAnd some after.") for i, (_, text) in enumerate(cases)], DOCS)
+    got = {r.doc_id: [x.license for x in r.found] for r in docs.select("doc_id", find_licenses()("text").alias("found")).collect()}
+    assert [got[i] for i in range(len(cases))] == [[name] for name, _ in cases]
+
+
 def test_exact_duplicates(spark, scratch):
     docs = spark.createDataFrame([(1, "Ab"), (2, "aB"), (3, None), (4, ""), (5, "É"), (6, "é"), (2, "aB")], DOCS)
     rows = docs.select("doc_id", text_digest("text").alias("digest"))
