@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.render import order_result_text
+from eddy.operators.scans import NO_CHUNK
 
 ITEM, DETAIL = 0, 1
 # Width of the time chunks of one order id in the pairing scan.
@@ -55,30 +56,24 @@ def _tagged(df: DataFrame, side: int, payload: list[str], pos: str | None) -> Da
         F.col("logged_at").alias("logged_at"), *[F.col(c) for c in payload],
     )
     return df.select(
-        F.col("order_id").alias("_key"), F.col("logged_at").alias("_t"),
+        F.struct("order_id").alias("_key"), F.col("logged_at").alias("_t"),
         F.lit(side).alias("_side"), F.col("msg_offset").alias("_off"), pos_col.alias("_pos"),
         record.alias("_item" if side == ITEM else "_detail"),
     )
 
 
-def pair_orders(items: DataFrame, details: DataFrame, pos: str | None = None,
-                chunk_micros: int = DEFAULT_PAIR_CHUNK_MICROS) -> DataFrame:
-    """One-slot-per-side pairing of items and details per exact ``order_id``.
-
-    Inputs carry ``msg_offset, logged_at, order_id`` (plus ``pos`` when a
-    message holds several lines) and their payloads: ``product_name, price``
-    for items, ``create_time, address`` for details. Arrival order is
-    ``logged_at``, then items before details, then ``msg_offset``, then ``pos``.
+def scan_slots(items: DataFrame, details: DataFrame, pos: str | None = None,
+               chunk_micros: int = DEFAULT_PAIR_CHUNK_MICROS) -> DataFrame:
+    """Every message of both sides with what the pairing needs to know about its order id.
 
-    Returns one row per pair: ``item_offset, item_pos, detail_offset,
-    detail_pos, order_id, product_name, price, create_time, address,
-    item_logged_at, detail_logged_at``.
+    ``held`` tells whether an item is stored by then, this one included; ``prev_side`` and ``next_side`` are the sides
+    of the neighbouring messages, and ``has_other`` whether the other side has any message.
     """
     u = _tagged(items, ITEM, ["product_name", "price"], pos).unionByName(
         _tagged(details, DETAIL, ["create_time", "address"], pos), allowMissingColumns=True
     )
     u = u.withColumn(
-        "_chunk", F.floor(F.unix_micros("_t") / F.lit(chunk_micros)).cast("bigint")
+        "_chunk", F.coalesce(F.floor(F.unix_micros("_t") / F.lit(chunk_micros)).cast("bigint"), F.lit(NO_CHUNK))
     )
     order = ["_t", "_side", "_off", "_pos"]
     # The latest item so far: a struct led by the order columns, so max() is the latest.
@@ -94,6 +89,7 @@ def pair_orders(items: DataFrame, details: DataFrame, pos: str | None = None,
     scanned = u.select(
         "*",
         F.lag("_side").over(w).alias("_prev_side_in"),
+        F.lead("_side").over(w).alias("_next_side_in"),
         F.lag("_detail").over(w).alias("_prev_detail_in"),
         F.max(item_ord).over(upto).alias("_run_item_in"),
     ).withColumn(
@@ -101,19 +97,23 @@ def pair_orders(items: DataFrame, details: DataFrame, pos: str | None = None,
         F.coalesce((F.col("_side") == ITEM) & (F.col("_prev_side_in") == ITEM), F.lit(False)).cast("int"),
     ).withColumn("_run_hold_in", F.max("_hold_in").over(upto))
 
-    # Per (order id, chunk): what the next chunk needs to know.
+    # Per (order id, chunk): what the other chunks need to know.
     chunks = scanned.groupBy("_key", "_chunk").agg(
         F.max(F.when(F.col("_prev_side_in").isNull(), F.col("_side"))).alias("_first_side"),
         F.max(F.struct(*order, F.col("_detail").alias("detail"))).alias("_last_row"),
         F.max(item_ord).alias("_last_item"),
         F.max("_hold_in").alias("_hold_after_first"),
+        F.min("_side").alias("_least"), F.max("_side").alias("_most"),
     )
-    cw = Window.partitionBy("_key").orderBy("_chunk")
+    of_key = Window.partitionBy("_key")
+    cw = of_key.orderBy("_chunk")
     before = cw.rowsBetween(Window.unboundedPreceding, -1)
     carry = chunks.select(
         "_key", "_chunk", "_first_side", "_hold_after_first", "_last_item",
         F.lag(F.col("_last_row._side")).over(cw).alias("_prev_last_side"),
         F.lag(F.col("_last_row.detail")).over(cw).alias("_prev_last_detail"),
+        F.lead("_first_side").over(cw).alias("_next_first_side"),
+        (F.min("_least").over(of_key) < F.max("_most").over(of_key)).alias("has_other"),
     ).withColumn(
         "_first_hold",
         (F.col("_first_side") == ITEM)
@@ -122,26 +122,41 @@ def pair_orders(items: DataFrame, details: DataFrame, pos: str | None = None,
         "_chunk_hold", F.greatest(F.col("_first_hold").cast("int"), F.col("_hold_after_first"))
     ).select(
         F.col("_key").alias("_k"), F.col("_chunk").alias("_kc"),
-        "_prev_last_side", "_prev_last_detail", "_first_hold",
+        "_prev_last_side", "_prev_last_detail", "_next_first_side", "_first_hold", "has_other",
         F.coalesce(F.max("_chunk_hold").over(before), F.lit(0)).alias("_held_before"),
         F.max("_last_item").over(before).alias("_item_before"),
     )
-
-    joined = scanned.join(
-        carry, scanned["_key"].eqNullSafe(carry["_k"]) & scanned["_chunk"].eqNullSafe(carry["_kc"])
+    first, last = F.col("_prev_side_in").isNull(), F.col("_next_side_in").isNull()
+    return scanned.join(carry, (F.col("_key") == F.col("_k")) & (F.col("_chunk") == F.col("_kc"))).select(
+        F.col("_key.order_id").alias("order_id"), F.col("_side").alias("side"), "has_other",
+        F.col("_item_ord.rec").alias("_item"), "_detail",
+        F.when(first, F.col("_prev_last_side")).otherwise(F.col("_prev_side_in")).alias("prev_side"),
+        F.when(last, F.col("_next_first_side")).otherwise(F.col("_next_side_in")).alias("next_side"),
+        F.when(first, F.col("_prev_last_detail")).otherwise(F.col("_prev_detail_in")).alias("_prev_detail"),
+        ((F.col("_held_before") == 1) | F.col("_first_hold") | (F.col("_run_hold_in") == 1)).alias("held"),
+        F.greatest(F.col("_item_before"), F.col("_run_item_in")).getField("rec").alias("_latest_item"),
     )
-    first = F.col("_prev_side_in").isNull()
-    prev_side = F.when(first, F.col("_prev_last_side")).otherwise(F.col("_prev_side_in"))
-    prev_detail = F.when(first, F.col("_prev_last_detail")).otherwise(F.col("_prev_detail_in"))
-    held = (F.col("_held_before") == 1) | F.col("_first_hold") | (F.col("_run_hold_in") == 1)
-    latest_item = F.greatest(F.col("_item_before"), F.col("_run_item_in")).getField("rec")
-
-    item_pairs = (F.col("_side") == ITEM) & ~held & (prev_side == DETAIL)
-    detail_pairs = (F.col("_side") == DETAIL) & held
-    pairs = joined.filter(item_pairs | detail_pairs).select(
-        F.col("_key").alias("order_id"),
-        F.when(F.col("_side") == ITEM, F.col("_item_ord.rec")).otherwise(latest_item).alias("i"),
-        F.when(F.col("_side") == ITEM, prev_detail).otherwise(F.col("_detail")).alias("d"),
+
+
+def pair_orders(items: DataFrame, details: DataFrame, pos: str | None = None,
+                chunk_micros: int = DEFAULT_PAIR_CHUNK_MICROS) -> DataFrame:
+    """One-slot-per-side pairing of items and details per exact ``order_id``.
+
+    Inputs carry ``msg_offset, logged_at, order_id`` (plus ``pos`` when a
+    message holds several lines) and their payloads: ``product_name, price``
+    for items, ``create_time, address`` for details. Arrival order is
+    ``logged_at``, then items before details, then ``msg_offset``, then ``pos``.
+
+    Returns one row per pair: ``item_offset, item_pos, detail_offset,
+    detail_pos, order_id, product_name, price, create_time, address,
+    item_logged_at, detail_logged_at``.
+    """
+    item_pairs = (F.col("side") == ITEM) & ~F.col("held") & (F.col("prev_side") == DETAIL)
+    detail_pairs = (F.col("side") == DETAIL) & F.col("held")
+    pairs = scan_slots(items, details, pos, chunk_micros).filter(item_pairs | detail_pairs).select(
+        "order_id",
+        F.when(F.col("side") == ITEM, F.col("_item")).otherwise(F.col("_latest_item")).alias("i"),
+        F.when(F.col("side") == ITEM, F.col("_prev_detail")).otherwise(F.col("_detail")).alias("d"),
     )
     return pairs.select(
         F.col("i.offset").alias("item_offset"), F.col("i.pos").alias("item_pos"),
@@ -152,6 +167,24 @@ def pair_orders(items: DataFrame, details: DataFrame, pos: str | None = None,
     )
 
 
+def unpaired_messages(items: DataFrame, details: DataFrame, pos: str | None = None,
+                      chunk_micros: int = DEFAULT_PAIR_CHUNK_MICROS) -> DataFrame:
+    """The messages that are in no pair of :func:`pair_orders`, and what became of them.
+
+    Once an item is stored, an item goes unpaired unless a detail follows it. Before that, a detail goes
+    unpaired unless an item follows it. Such a message was ``overwritten`` by the one that follows it, or
+    is still ``waiting`` if none does.
+    """
+    is_item = F.col("side") == ITEM
+    unused = (is_item == F.col("held")) & ~F.col("next_side").eqNullSafe(F.when(is_item, DETAIL).otherwise(ITEM))
+    record = F.when(is_item, F.struct("_item.offset", "_item.logged_at")).otherwise(F.struct("_detail.offset", "_detail.logged_at"))
+    return scan_slots(items, details, pos, chunk_micros).filter(unused).select(
+        F.when(is_item, "item").otherwise("detail").alias("side"), record["offset"].alias("msg_offset"), "order_id",
+        record["logged_at"].alias("logged_at"), F.col("has_other").alias("has_other_side"),
+        F.when(F.col("next_side").isNull(), "waiting").otherwise("overwritten").alias("fate"),
+    )
+
+
 def with_result_text(pairs: DataFrame) -> DataFrame:
     """Add ``result``: the pair rendered as ``(id,name,price,create_time,address)``."""
     return pairs.withColumn(

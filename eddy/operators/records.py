@@ -112,6 +112,11 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull())
 
 
+def quarantined(parsed: DataFrame, feed: str) -> DataFrame:
+    """The quarantine rows of one parsed feed: ``feed, msg_offset, line, reason``."""
+    return rejected(parsed).select(F.lit(feed).alias("feed"), "msg_offset", "line", "reason")
+
+
 def message_lines(messages: DataFrame, value: str = "line") -> DataFrame:
     """One row per line of a multi-line message, with ``pos`` counting from 0.
 

@@ -11,13 +11,13 @@ the chunk table has one row per (key, chunk).
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows of one order column per chunk: bounds the work of one window task.
 DEFAULT_CHUNK = 1 << 16
+# Rows without an order value come first.
+NO_CHUNK = -(1 << 62)
 
 
 def offset_chunk(order: str | Column, size: int = DEFAULT_CHUNK) -> Column:
@@ -27,40 +27,51 @@ def offset_chunk(order: str | Column, size: int = DEFAULT_CHUNK) -> Column:
 
 
 def running_sums(df: DataFrame, keys: list[str], order: list[str | Column], chunk: Column,
-                 measures: dict[str, Column]) -> DataFrame:
+                 measures: dict[str, Column], seeds: DataFrame | None = None, with_totals: bool = False) -> DataFrame:
     """Add, per key, the running sum of each measure through the current row.
 
     ``measures`` maps an output name to a per-row numeric expression that is
     never null (wrap nullable values in ``coalesce``). Order columns must give
-    a total order within a key.
+    a total order within a key. ``seeds`` has at most one row per key, with sums of rows before
+    ``df`` in columns named like the measures. ``with_totals`` adds the sum over
+    all rows of the key as ``<name>_total``, seeds included.
 
     Chunk totals are aggregated map-side straight from the input, prefix-summed
     per key over the chunk table, joined back on (key, chunk), and a single
     window pass adds the running sum inside the chunk.
     """
-    base = df.withColumn("_chunk", chunk)
+    # Structs of equal fields are equal even where fields are null, so a plain join finds null
+    # keys too, and the window below can use the join's partitioning.
+    base = df.withColumn("_key", F.struct(*keys)).withColumn("_chunk", F.coalesce(chunk, F.lit(NO_CHUNK)))
     for name, expr in measures.items():
         base = base.withColumn(f"_m_{name}", expr)
-    chunks = base.groupBy(*keys, "_chunk").agg(*[F.sum(f"_m_{n}").alias(f"_c_{n}") for n in measures])
-    carry_w = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunks.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_chunk").alias("_k_chunk"),
-        *[F.coalesce(F.sum(f"_c_{n}").over(carry_w), F.lit(0)).alias(f"_carry_{n}") for n in measures],
+    chunks = base.groupBy("_key", "_chunk").agg(*[F.sum(f"_m_{n}").alias(f"_c_{n}") for n in measures])
+    if seeds is None:
+        seeded = chunks.withColumns({f"_s_{n}": F.lit(0) for n in measures})
+    else:
+        start = seeds.select(F.struct(*keys).alias("_key"), *[F.col(n).alias(f"_s_{n}") for n in measures])
+        seeded = chunks.join(start, "_key", "left").fillna(0, [f"_s_{n}" for n in measures])
+    of_key = Window.partitionBy("_key")
+    before = of_key.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = seeded.select(
+        F.col("_key").alias("_k"), F.col("_chunk").alias("_k_chunk"),
+        *[(F.coalesce(F.sum(f"_c_{n}").over(before), F.lit(0)) + F.col(f"_s_{n}")).alias(f"_carry_{n}") for n in measures],
+        *[(F.sum(f"_c_{n}").over(of_key) + F.col(f"_s_{n}")).alias(f"{n}_total") for n in measures if with_totals],
     )
-    on = [base[k].eqNullSafe(carry[f"_k_{k}"]) for k in keys] + [base["_chunk"].eqNullSafe(carry["_k_chunk"])]
-    joined = base.join(carry, reduce(lambda a, b: a & b, on))
-    inner_w = (Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    joined = base.join(carry, (F.col("_key") == F.col("_k")) & (F.col("_chunk") == F.col("_k_chunk")))
+    inner_w = (Window.partitionBy("_key", "_chunk").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return joined.select(
         *df.columns,
         *[(F.col(f"_carry_{n}") + F.sum(f"_m_{n}").over(inner_w)).alias(n) for n in measures],
+        *[f"{n}_total" for n in measures if with_totals],
     )
 
 
 def row_numbers(df: DataFrame, keys: list[str], order: list[str | Column], chunk: Column,
-                name: str = "rn") -> DataFrame:
+                name: str = "rn", seeds: DataFrame | None = None, with_totals: bool = False) -> DataFrame:
     """Add ``name``: 1, 2, ... per key in order (a two-level ``row_number``)."""
-    return running_sums(df, keys, order, chunk, {name: F.lit(1).cast("bigint")})
+    return running_sums(df, keys, order, chunk, {name: F.lit(1).cast("bigint")}, seeds, with_totals)
 
 
 def max_before(df: DataFrame, order: str, value: str, chunk: Column,
@@ -72,13 +83,13 @@ def max_before(df: DataFrame, order: str, value: str, chunk: Column,
     map-side; the chunk table (one row per chunk) is the only data that a
     single task scans, and the data itself is sorted once, per chunk.
     """
-    base = df.withColumn("_chunk", chunk)
+    base = df.withColumn("_chunk", F.coalesce(chunk, F.lit(NO_CHUNK)))
     chunks = base.groupBy("_chunk").agg(F.max(value).alias("_c_max"))
     carry_w = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = chunks.select(
         F.col("_chunk").alias("_k_chunk"), F.max("_c_max").over(carry_w).alias("_carry_max")
     )
-    joined = base.join(carry, base["_chunk"].eqNullSafe(carry["_k_chunk"]))
+    joined = base.join(carry, base["_chunk"] == carry["_k_chunk"])
     inner_w = Window.partitionBy("_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     seed = seed if seed is not None else F.lit(None)
     return joined.select(

@@ -16,6 +16,8 @@ JOBS = {
     "order_revenue_by_address": orders.order_revenue_by_address,
     "order_revenue_hourly": orders.order_revenue_hourly,
     "order_pair_wait_profile": orders.order_pair_wait_profile,
+    "unpaired_order_messages": orders.unpaired_order_messages,
+    "order_pair_latency_by_address": orders.order_pair_latency_by_address,
     "order_result_upsert": orders.order_result_upsert,
     "approx_price_quantiles_by_address": orders.approx_price_quantiles_by_address,
     "parse_timed_events": events.parse_timed_events,
@@ -75,5 +77,15 @@ JOBS = {
     "stream_event_sessions": streams.stream_event_sessions,
     "stream_event_window_listing": streams.stream_event_window_listing,
     "stream_readings_window_stats": streams.stream_readings_window_stats,
+    "stream_keyed_concat_of_three": streams.stream_keyed_concat_of_three,
+    "stream_keyed_sliding_sum_of_three": streams.stream_keyed_sliding_sum_of_three,
+    "stream_word_count_windows": streams.stream_word_count_windows,
+    "stream_word_count_slides": streams.stream_word_count_slides,
+    "stream_overdue_orders": streams.stream_overdue_orders,
+    "stream_bad_line_quarantine": streams.stream_bad_line_quarantine,
+    "stream_delayed_event_sliding": streams.stream_delayed_event_sliding,
+    "stream_word_tumbling_totals": streams.stream_word_tumbling_totals,
+    "stream_word_sliding_counts": streams.stream_word_sliding_counts,
+    "stream_word_session_counts": streams.stream_word_session_counts,
     "resumable_word_count_job": streams.resumable_word_count_job,
 }

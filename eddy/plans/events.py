@@ -14,7 +14,7 @@ from eddy.functions.timefmt import hour_start, millis_between, utc_date
 from eddy.operators import lateness, scans, sketches, topk, windows
 from eddy.plans import feeds
 from eddy.session import new_scratch_path
-from eddy.sinks.tables import merge_latest, overwrite_partitions
+from eddy.sinks.tables import merge_latest, overwrite_partitions, write_table
 
 WINDOW_MS = 3_000
 DELAY_MS = 10_000
@@ -34,9 +34,16 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.label_late(events(spark, data_dir), _chunk(), WINDOW_MS, DELAY_MS)
 
 
+def _side_folder(spark: SparkSession, data_dir: str, side_outputs: str | None) -> str:
+    """The folder of side outputs (a new one by default), with the rejected lines in its table ``quarantine``."""
+    folder = feeds.side_folder(spark, side_outputs, "events")
+    write_table(feeds.rejects(spark, data_dir, "event"), f"{folder}/quarantine")
+    return folder
+
+
 def parse_timed_events(spark: SparkSession, data_dir: str, side_outputs: str | None = None) -> DataFrame:
-    """Valid events as ``msg_offset, key, epoch_ms, ts``; rejects to ``side_outputs/quarantine``."""
-    feeds.write_side(event_rejects(spark, data_dir), side_outputs, "quarantine")
+    """Valid events as ``msg_offset, key, epoch_ms, ts``; rejected lines go to the side output ``quarantine``."""
+    _side_folder(spark, data_dir, side_outputs)
     return events(spark, data_dir).select("msg_offset", "key", "epoch_ms", "ts")
 
 
@@ -49,17 +56,16 @@ def watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_late(spark: SparkSession, data_dir: str, side_outputs: str | None = None) -> DataFrame:
     """Every event labelled on time or late under the 3 s window / 10 s watermark rule.
 
-    With ``side_outputs`` the two streams are written to its ``on_time`` and
-    ``late`` tables.
+    The two streams are written to the tables ``on_time`` and ``late`` under ``side_outputs``, or a
+    new folder, and returned together.
     """
     lab = labelled(spark, data_dir).select(
         "msg_offset", "key", "ts", "window_start", "max_ts_before", "is_late"
-    )
-    if side_outputs:
-        on_time, late = lateness.split_late(lab)
-        feeds.write_side(on_time, side_outputs, "on_time")
-        feeds.write_side(late, side_outputs, "late")
-    return lab
+    ).persist()
+    folder = feeds.side_folder(spark, side_outputs, "split-late")
+    on_time, late = (write_table(rows, f"{folder}/{name}") for rows, name in zip(lateness.split_late(lab), ("on_time", "late"), strict=True))
+    lab.unpersist()
+    return on_time.unionByName(late)
 
 
 def drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,37 +88,38 @@ def _on_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_time
 
 
-def _report(spark: SparkSession, data_dir: str, side_outputs: str | None) -> None:
-    """Side outputs of the event-window jobs: rejected lines and the watermark after each row."""
-    if side_outputs:
-        feeds.write_side(event_rejects(spark, data_dir), side_outputs, "quarantine")
-        feeds.write_side(watermark_trace(spark, data_dir), side_outputs, "watermarks")
+def _watermarked(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Write every event with its window and the watermark after it to the side output ``watermarks``; returns it."""
+    after = F.greatest("max_ts_before", "ts")
+    rows = labelled(spark, data_dir).select(
+        "msg_offset", "key", "ts", "window_start", "window_end", "max_ts_before", "is_late",
+        after.alias("max_ts"), F.timestamp_millis(F.unix_millis(after) - DELAY_MS).alias("watermark"))
+    return write_table(rows, f"{folder}/watermarks")
 
 
 def event_window_listing_job(spark: SparkSession, data_dir: str, side_outputs: str | None = None) -> DataFrame:
     """Per key and 3 s window, the on-time events in arrival order, counted and as text.
 
-    With ``side_outputs``, rejected lines go to ``quarantine`` and the watermark
-    after every row to ``watermarks``.
+    Under ``side_outputs``, or a new folder, rejected lines go to the table ``quarantine`` and the watermark
+    after every event to ``watermarks``.
     """
-    _report(spark, data_dir, side_outputs)
-    return lateness.list_window_events(_on_time_windows(spark, data_dir))
+    on_time, _ = lateness.split_late(_watermarked(spark, data_dir, _side_folder(spark, data_dir, side_outputs)))
+    return lateness.list_window_events(on_time)
 
 
 def event_window_late_output_job(spark: SparkSession, data_dir: str,
                                  side_outputs: str | None = None) -> DataFrame:
     """The late side output of the listing job: late events with their window and ``M``.
 
-    With ``side_outputs``, the on-time windows of :func:`event_window_listing_job`
-    go to ``windows``, the late rows labelled ``late`` to ``late``, rejected
-    lines to ``quarantine`` and the watermark after every row to ``watermarks``.
+    Under ``side_outputs``, or a new folder, the on-time windows of :func:`event_window_listing_job`
+    go to the table ``windows``, the late rows labelled ``late`` to ``late``, rejected
+    lines to ``quarantine`` and the watermark after every event to ``watermarks``.
     """
-    _, late = lateness.split_late(labelled(spark, data_dir))
-    late = late.select("msg_offset", "key", "ts", "window_start", "window_end", "max_ts_before")
-    if side_outputs:
-        feeds.write_side(event_window_listing_job(spark, data_dir, side_outputs), side_outputs, "windows")
-        feeds.write_side(late.withColumn("label", F.lit("late")), side_outputs, "late")
-    return late
+    folder = _side_folder(spark, data_dir, side_outputs)
+    on_time, late = lateness.split_late(_watermarked(spark, data_dir, folder))
+    write_table(lateness.list_window_events(on_time), f"{folder}/windows")
+    columns = ["msg_offset", "key", "ts", "window_start", "window_end", "max_ts_before"]
+    return write_table(late.select(*columns, F.lit("late").alias("label")), f"{folder}/late").select(columns)
 
 
 def event_tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,9 +146,9 @@ def event_window_counts_to_table(spark: SparkSession, data_dir: str,
 def delayed_event_sliding_job(spark: SparkSession, data_dir: str, side_outputs: str | None = None) -> DataFrame:
     """Keyed 10 s / 5 s event-time window counts tolerating 5 s of disorder.
 
-    With ``side_outputs``, rejected lines go to its ``quarantine``.
+    Rejected lines go to the table ``quarantine`` under ``side_outputs``, or a new folder.
     """
-    feeds.write_side(event_rejects(spark, data_dir), side_outputs, "quarantine")
+    _side_folder(spark, data_dir, side_outputs)
     return lateness.sliding_counts_with_delay(events(spark, data_dir), _chunk(), "key",
                                               10_000, 5_000, 5_000)
 
@@ -242,11 +249,6 @@ def event_rate_anomaly(spark: SparkSession, data_dir: str, history_minutes: int
     ).drop("history_events")
 
 
-def event_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected event messages: ``feed, msg_offset, line, reason``."""
-    return feeds.rejects(feeds.parsed_events(spark, data_dir), "event")
-
-
 # Reference SQL (DuckDB). ``ve`` holds the valid events; ``lab`` adds the
 # running maximum of earlier event times and the lateness label.
 LABELLED_EVENTS_SQL = """,

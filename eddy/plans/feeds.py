@@ -6,10 +6,12 @@ keeps one copy of each redelivered message and parses the lines.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eddy.operators import records
+from eddy.session import new_scratch_path
 from eddy.sources.tables import read_table
 
 ITEM_FEED = "item_feed"
@@ -21,15 +23,25 @@ FRUIT_TALLY = "fruit_tally"
 COUNTER_FEED = "counter_feed"
 
 
-def write_side(df: DataFrame, side_outputs: str | None, name: str) -> None:
-    """Write a job's side output ``name`` under ``side_outputs`` (nothing when None)."""
-    if side_outputs:
-        df.write.mode("overwrite").parquet(f"{side_outputs.rstrip('/')}/{name}")
+def side_folder(spark: SparkSession, side_outputs: str | None, job: str) -> str:
+    """Where a job's side outputs go: the caller's folder, or a new one under the shared checkpoint folder."""
+    return side_outputs.rstrip("/") if side_outputs else new_scratch_path(spark, job)
+
+
+def rejects(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
+    """Rejected messages of the ``item``, ``detail`` and ``event`` feeds, each once: ``feed, msg_offset, line, reason``.
+
+    Lines are parsed where they are read, and only rejected ones are shuffled to drop repeats.
+    """
+    parsers = {"item": (ITEM_FEED, records.parse_items), "detail": (DETAIL_FEED, records.parse_details),
+               "event": (EVENT_FEED, records.parse_timed_events)}
 
+    def one(feed: str) -> DataFrame:
+        table, parse = parsers[feed]
+        raw = read_table(spark, data_dir, table).select("msg_offset", "line")
+        return records.distinct_messages(records.quarantined(parse(raw), feed))
 
-def rejects(parsed: DataFrame, feed: str) -> DataFrame:
-    """The quarantine rows of one parsed feed: ``feed, msg_offset, line, reason``."""
-    return records.rejected(parsed).select(F.lit(feed).alias("feed"), "msg_offset", "line", "reason")
+    return reduce(DataFrame.unionByName, [one(feed) for feed in feeds])
 
 
 def item_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,28 +12,34 @@ from pyspark.sql import functions as F
 
 from eddy.functions.timefmt import hour_start, millis_between, parse_utc_datetime
 from eddy.operators import joins, records
+from eddy.operators.scans import offset_chunk, running_sums
 from eddy.plans import feeds
 from eddy.session import new_scratch_path
 from eddy.sinks.jdbc import append_jdbc
-from eddy.sinks.tables import merge_latest, read_latest
+from eddy.sinks.tables import merge_latest, read_latest, write_table
 from eddy.sources.tables import read_table
 
 
+def quarantine(spark: SparkSession, data_dir: str, side_outputs: str | None, *sources: str) -> None:
+    """Write the rejected messages of some feeds to the side output ``quarantine``."""
+    write_table(feeds.rejects(spark, data_dir, *sources), f"{feeds.side_folder(spark, side_outputs, 'orders')}/quarantine")
+
+
 def parse_order_items(spark: SparkSession, data_dir: str, side_outputs: str | None = None) -> DataFrame:
     """Valid item lines as ``msg_offset, order_id, product_name, price``.
 
-    With ``side_outputs``, rejected lines (offset, raw text, reason) go to its ``quarantine``.
+    Rejected lines (offset, raw text, reason) go to the table ``quarantine`` under ``side_outputs``, or a new folder.
     """
-    feeds.write_side(feeds.rejects(feeds.parsed_items(spark, data_dir), "item"), side_outputs, "quarantine")
+    quarantine(spark, data_dir, side_outputs, "item")
     return feeds.valid_items(spark, data_dir).select("msg_offset", "order_id", "product_name", "price")
 
 
 def parse_order_details(spark: SparkSession, data_dir: str, side_outputs: str | None = None) -> DataFrame:
     """Valid detail lines as ``msg_offset, order_id, create_time, address`` (all text).
 
-    With ``side_outputs``, rejected lines go to its ``quarantine``.
+    Rejected lines go to the table ``quarantine`` under ``side_outputs``, or a new folder.
     """
-    feeds.write_side(feeds.rejects(feeds.parsed_details(spark, data_dir), "detail"), side_outputs, "quarantine")
+    quarantine(spark, data_dir, side_outputs, "detail")
     return feeds.valid_details(spark, data_dir).select("msg_offset", "order_id", "create_time", "address")
 
 
@@ -50,25 +56,16 @@ def order_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_enrichment_job(spark: SparkSession, data_dir: str, side_outputs: str | None = None) -> DataFrame:
     """Pairs with their rendered ``result`` text, keyed by the two message offsets.
 
-    With ``side_outputs``, rejected item and detail lines (feed, offset, raw
-    text, reason) are written to its ``quarantine``.
+    Rejected item and detail lines (feed, offset, raw text, reason) are written to the
+    table ``quarantine`` under ``side_outputs``, or a new folder.
     """
-    feeds.write_side(order_rejects(spark, data_dir), side_outputs, "quarantine")
+    quarantine(spark, data_dir, side_outputs, "item", "detail")
     return joins.with_result_text(order_pairs(spark, data_dir)).select(
         "item_offset", "detail_offset", "order_id", "product_name", "price",
         "create_time", "address", "result",
     )
 
 
-def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected item and detail messages: ``feed, msg_offset, line, reason``."""
-    items = records.rejected(feeds.parsed_items(spark, data_dir))
-    details = records.rejected(feeds.parsed_details(spark, data_dir))
-    return items.select(F.lit("item").alias("feed"), "msg_offset", "line", "reason").unionByName(
-        details.select(F.lit("detail").alias("feed"), "msg_offset", "line", "reason")
-    )
-
-
 def order_results_to_db_job(spark: SparkSession, data_dir: str, jdbc_url: str | None = None,
                             table: str = "order_result",
                             properties: dict[str, str] | None = None,
@@ -97,8 +94,8 @@ def order_topics_job(spark: SparkSession, data_dir: str, side_outputs: str | Non
 
     parsed_items = records.parse_items(lines(feeds.ITEM_FEED))
     parsed_details = records.parse_details(lines(feeds.DETAIL_FEED))
-    quarantine = feeds.rejects(parsed_items, "item").unionByName(feeds.rejects(parsed_details, "detail"))
-    feeds.write_side(quarantine, side_outputs, "quarantine")
+    rejects = records.quarantined(parsed_items, "item").unionByName(records.quarantined(parsed_details, "detail"))
+    write_table(rejects, f"{feeds.side_folder(spark, side_outputs, 'order-topics')}/quarantine")
     items, details = records.valid(parsed_items), records.valid(parsed_details)
     pairs = joins.with_result_text(joins.pair_orders(items, details, pos="pos"))
     return pairs.select("item_offset", "item_pos", "detail_offset", "detail_pos", "order_id", "result")
@@ -170,6 +167,30 @@ def order_pair_wait_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unpaired_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid messages that the pairing never used, and whether they were overwritten or still wait.
+
+    With the pairs they account for every valid message once.
+    """
+    return joins.unpaired_messages(feeds.valid_items(spark, data_dir), feeds.valid_details(spark, data_dir))
+
+
+def order_pair_latency_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact spread of the wait between a pair's two messages, per delivery address.
+
+    Equal waits are counted first. Percentiles then come from running counts over the distinct waits, which are
+    scanned in ranges of time, so a busy address is spread over tasks.
+    """
+    wait = F.abs(millis_between(F.col("item_logged_at"), F.col("detail_logged_at")))
+    counts = order_pairs(spark, data_dir).groupBy("address", wait.alias("wait_ms")).agg(F.count("*").alias("n"))
+    running = running_sums(counts, ["address"], ["wait_ms"], offset_chunk("wait_ms"), {"pairs": F.col("n")}, with_totals=True)
+    return running.groupBy("address").agg(
+        F.max("pairs_total").alias("pairs"), F.min("wait_ms").alias("min_wait_ms"),
+        *[F.min(F.when(F.col("pairs") * 100 >= F.col("pairs_total") * p, F.col("wait_ms"))).alias(f"p{p}_wait_ms") for p in (50, 95, 99)],
+        F.max("wait_ms").alias("max_wait_ms"),
+    )
+
+
 def order_result_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge the pairs into a result table keyed by order id and return its contents.
 
@@ -266,3 +287,16 @@ DUPLICATE_ORDER_KEYS_SQL = order_sql("""SELECT coalesce(i.order_id, d.order_id)
 STREAM_ORDER_PAIRING_SQL = order_sql("SELECT item_offset, detail_offset, order_id, result FROM pairs")
 ORDER_TOPICS_SQL = order_sql("""SELECT item_offset, 0 AS item_pos, detail_offset, 0 AS detail_pos, order_id, result
   FROM pairs""")
+UNPAIRED_ORDER_MESSAGES_SQL = order_sql(" UNION ALL ".join(
+    f"""SELECT '{side}' AS side, msg_offset, order_id, logged_at, order_id IN (SELECT order_id FROM {other}) AS has_other_side,
+  CASE WHEN lead(msg_offset) OVER (PARTITION BY order_id ORDER BY logged_at, msg_offset) IS NULL THEN 'waiting' ELSE 'overwritten' END AS fate
+  FROM {own} QUALIFY msg_offset NOT IN (SELECT {side}_offset FROM pairs)""" for side, own, other in (("item", "vi", "vd"), ("detail", "vd", "vi"))))
+ORDER_PAIR_LATENCY_BY_ADDRESS_SQL = order_sql("""SELECT address, n AS pairs, w[1] AS min_wait_ms, w[(n * 50 + 99) // 100] AS p50_wait_ms,
+  w[(n * 95 + 99) // 100] AS p95_wait_ms, w[(n * 99 + 99) // 100] AS p99_wait_ms, w[n] AS max_wait_ms
+  FROM (SELECT address, count(*) AS n, list_sort(list(abs(epoch_us(item_logged_at - detail_logged_at)) // 1000)) AS w FROM pairs GROUP BY address)""")
+STREAM_OVERDUE_ORDERS_SQL = order_sql("""SELECT order_id, CASE WHEN i = least(i, d) THEN 'item' ELSE 'detail' END AS side, least(i, d) AS waiting_since
+  FROM (SELECT order_id, min(i) AS i, min(d) AS d FROM (
+    SELECT order_id, logged_at AS i, NULL AS d FROM vi UNION ALL SELECT order_id, NULL, logged_at FROM vd) GROUP BY order_id)
+  WHERE (i IS NULL OR d IS NULL OR greatest(i, d) > least(i, d) + INTERVAL 1 HOUR)
+    AND (SELECT max(logged_at AT TIME ZONE 'UTC') FROM (SELECT logged_at FROM item_feed UNION ALL SELECT logged_at FROM detail_feed))
+      > least(i, d) + INTERVAL 1 HOUR""")

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.plans import events, feeds, orders
+from eddy.plans import feeds
 from eddy.session import new_scratch_path
 from eddy.sinks.tables import write_table
 from eddy.sources.tables import read_table
@@ -31,15 +31,10 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [one(label, table) for label, table in FEEDS.items()])
 
 
-def bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct rejected message of the item, detail and event feeds."""
-    return orders.order_rejects(spark, data_dir).unionByName(events.event_rejects(spark, data_dir))
-
-
 def bad_line_quarantine(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write the rejected messages to a quarantine table and return its contents."""
     path = table or new_scratch_path(spark, "quarantine")
-    return write_table(bad_lines(spark, data_dir), path)
+    return write_table(feeds.rejects(spark, data_dir, "item", "detail", "event"), path)
 
 
 # Reference SQL (DuckDB).

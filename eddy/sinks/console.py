@@ -15,8 +15,8 @@ def print_rows(df: DataFrame, n: int | None = None) -> None:
 
 def console_stream(df: DataFrame, output_mode: str = "append",
                    checkpoint: str | None = None) -> StreamingQuery:
-    """Print every micro-batch of a streaming result."""
-    writer = df.writeStream.format("console").outputMode(output_mode).option("truncate", "false")
+    """Print every row of every micro-batch of a streaming result."""
+    writer = df.writeStream.foreachBatch(lambda batch, _: print_rows(batch)).outputMode(output_mode)
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return writer.start()

@@ -2,23 +2,26 @@
 
 Update-mode aggregates emit, per micro-batch, the groups that changed. Each
 batch's updates are written under their batch id; the current value of a
-group is its row from the newest batch (:func:`latest_updates`).
+group is its row from the newest batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.text import split_fields
 from eddy.operators import windows
-from eddy.streaming.runner import batch_path
+
+
+def words_stream(lines: DataFrame, *columns: str, line: str = "line") -> DataFrame:
+    """One row per word of comma-separated lines, with its position and the named columns of its line."""
+    return lines.select(*columns, F.posexplode(split_fields(F.col(line))).alias("pos", "word"))
 
 
 def word_totals_stream(lines: DataFrame, line: str = "line") -> DataFrame:
     """Running totals per word over a stream of comma-separated lines (update mode)."""
-    words = lines.select(F.explode(split_fields(F.col(line))).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return words_stream(lines, line=line).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def readings_window_stats_stream(readings: DataFrame, delay: str | None = None) -> DataFrame:
@@ -36,23 +39,6 @@ def readings_window_stats_stream(readings: DataFrame, delay: str | None = None)
     return out.withColumn("avg", F.try_divide(F.col("total").cast("double"), F.col("values")))
 
 
-def write_updates(root: str, name: str = "updates"):
-    """A micro-batch handler writing each batch's updated rows under its batch id."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(root, name, batch_id))
-    return handle
-
-
-def latest_updates(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """The newest row of every group in a table of per-batch updates."""
-    updates = spark.read.parquet(path)
-    others = [c for c in updates.columns if c not in (*key, "batch_id")]
-    latest = updates.groupBy(*key).agg(
-        F.max_by(F.struct(*others), F.col("batch_id")).alias("_row")
-    )
-    return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others])
-
-
-def dedupe_messages(stream: DataFrame, key: str = "msg_offset") -> DataFrame:
-    """Drop repeats of a message seen earlier in the stream, also across restarts."""
-    return stream.dropDuplicates([key])
+def dedupe_messages(stream: DataFrame, *key: str) -> DataFrame:
+    """Drop repeats of a message seen earlier in the stream, also across restarts; by ``msg_offset`` unless told."""
+    return stream.dropDuplicates(list(key) or ["msg_offset"])

@@ -1,182 +1,153 @@
-"""Event streams judged exactly: watermark trace, late split and sessions.
+"""Event streams judged exactly: watermark trace, late split, window listings and sessions.
 
 Spark's own late-row filter lags by a micro-batch and only counts what it
-drops, so these jobs run the batch plans inside ``foreachBatch``. The running
-maximum of event times is carried from batch to batch in a small table keyed
-by batch id; every output of a batch is written to a folder named after its
-batch id with overwrite, so a retried batch replaces exactly its own output.
+drops, so these jobs run the batch plans on every micro-batch. A batch gets the largest event time
+of those before it, and rows of windows still open, from what the last batch left
+(:class:`~eddy.streaming.state.Carried`); it lists and reads nothing older.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.functions.text import split_fields
 from eddy.operators import lateness, records, scans, windows
-from eddy.session import is_directory
-from eddy.streaming.runner import batch_path
+from eddy.streaming.state import Carried
 
-MAX_TABLE = "_max_ts"
+Emit = Callable[..., DataFrame]
+#: Takes the valid events, the largest event time before and after the batch in milliseconds, and the batch's id.
+Step = Callable[[DataFrame, Column, int | None, int], None]
 
 
-def _carried_max(spark: SparkSession, root: str, batch_id: int) -> Column | None:
-    path = f"{root}/{MAX_TABLE}"
-    if not is_directory(spark, path):
-        return None
-    earlier = spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
-    return earlier.agg(F.max("max_ms")).scalar()
+def event_batches(root: str, emit: Emit, step: Step):
+    """Handler that parses event messages, writes rejected ones to ``quarantine`` and runs ``step`` on the others."""
+    newest = Carried(root, "newest", "max_ms long")
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parsed = records.parse_timed_events(batch).persist()
+        emit(records.quarantined(parsed, "event"), batch_id, "quarantine")
+        before = newest.after(spark, batch_id - 1).agg(F.max("max_ms")).first()[0]
+        top = max((t for t in (before, parsed.agg(F.max("epoch_ms")).first()[0]) if t is not None), default=None)
+        events = records.valid(parsed).select("msg_offset", "arrived_at", "key", "epoch_ms", "ts")
+        step(events, F.lit(before).cast("long"), top, batch_id)
+        newest.write(batch_id, spark.createDataFrame([(top,)], "max_ms long").coalesce(1))
+        parsed.unpersist()
 
-def _store_max(events: DataFrame, carried: Column | None, root: str, batch_id: int) -> None:
-    seen = events.agg(F.max("epoch_ms").alias("m"))
-    value = F.greatest(carried, F.col("m")) if carried is not None else F.col("m")
-    seen.select(value.alias("max_ms")).write.mode("overwrite").parquet(batch_path(root, MAX_TABLE, batch_id))
+    return handle
 
 
-def _valid_events(batch: DataFrame) -> DataFrame:
-    return records.valid(records.parse_timed_events(batch)).select(
-        "msg_offset", "arrived_at", "key", "epoch_ms", "ts"
-    )
+def trace_step(emit: Emit, delay_ms: int = 10_000) -> Step:
+    """Trace the watermark after every event."""
+    def step(events: DataFrame, before: Column, top: int | None, batch_id: int) -> None:
+        traced = lateness.watermark_trace(events, scans.offset_chunk("msg_offset"), delay_ms, seed_ms=before)
+        emit(traced.select("msg_offset", "key", "ts", "max_ts", "watermark"), batch_id)
 
+    return step
 
-def watermark_trace_batches(root: str, delay_ms: int = 10_000):
-    """Handler writing each batch's traced events to ``root/trace``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ev = _valid_events(batch).persist()
-        carried = _carried_max(spark, root, batch_id)
-        traced = lateness.watermark_trace(ev, scans.offset_chunk("msg_offset"), delay_ms, seed_ms=carried)
-        traced.select("msg_offset", "key", "ts", "max_ts", "watermark").write.mode("overwrite").parquet(
-            batch_path(root, "trace", batch_id))
-        _store_max(ev, carried, root, batch_id)
-        ev.unpersist()
-    return handle
 
+def split_step(emit: Emit, size_ms: int = 3_000, delay_ms: int = 10_000) -> Step:
+    """Write on-time and late events to the tables ``on_time`` and ``late``."""
+    def step(events: DataFrame, before: Column, top: int | None, batch_id: int) -> None:
+        labelled = lateness.label_late(events, scans.offset_chunk("msg_offset"), size_ms, delay_ms, seed_ms=before)
+        labelled = labelled.select("msg_offset", "key", "ts", "window_start", "is_late").persist()
+        for name, rows in zip(("on_time", "late"), lateness.split_late(labelled), strict=True):
+            emit(rows, batch_id, name)
+        labelled.unpersist()
+
+    return step
 
-def split_late_batches(root: str, size_ms: int = 3_000, delay_ms: int = 10_000):
-    """Handler writing on-time rows to ``root/on_time`` and late rows to ``root/late``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ev = _valid_events(batch).persist()
-        carried = _carried_max(spark, root, batch_id)
-        lab = lateness.label_late(ev, scans.offset_chunk("msg_offset"), size_ms, delay_ms, seed_ms=carried)
-        lab = lab.select("msg_offset", "key", "ts", "window_start", "is_late").persist()
-        on_time, late = lateness.split_late(lab)
-        on_time.write.mode("overwrite").parquet(batch_path(root, "on_time", batch_id))
-        late.write.mode("overwrite").parquet(batch_path(root, "late", batch_id))
-        _store_max(ev, carried, root, batch_id)
-        lab.unpersist()
-        ev.unpersist()
-    return handle
 
+def _open_rows(root: str) -> Carried:
+    return Carried(root, "open", "key string, window_start timestamp, window_end timestamp, msg_offset long, ts timestamp")
 
-def window_listing_batches(root: str, size_ms: int = 3_000, delay_ms: int = 10_000):
-    """Handler keeping per-key event-time windows open until the watermark closes them.
 
-    Late rows (by the row-by-row rule) go to ``root/late``. On-time rows join
-    the open windows; a window whose ``end - 1 ms`` is at or below the
-    watermark after the batch can take no more rows, so it is listed in
-    ``root/closed``. The rows of windows still open are carried in
-    ``root/open`` to the next batch.
+def listing_step(root: str, emit: Emit, size_ms: int = 3_000, delay_ms: int = 10_000) -> Step:
+    """List a key's events per window once the watermark has closed it; late ones go to ``late``.
+
+    A window whose ``end - 1 ms`` is at or below the watermark after the batch can take no more
+    rows. The rows of other windows are carried over.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ev = _valid_events(batch).persist()
-        carried = _carried_max(spark, root, batch_id)
-        lab = lateness.label_late(ev, scans.offset_chunk("msg_offset"), size_ms, delay_ms, seed_ms=carried)
-        lab = lab.select("msg_offset", "key", "ts", "window_start", "window_end", "max_ts_before",
-                         "is_late").persist()
-        on_time, late = lateness.split_late(lab)
-        late.drop("is_late").withColumn("label", F.lit("late")).write.mode("overwrite").parquet(
-            batch_path(root, "late", batch_id))
-        rows = on_time.select("key", "window_start", "window_end", "msg_offset", "ts")
-        open_path = f"{root}/open"
-        if is_directory(spark, open_path):
-            earlier = spark.read.parquet(open_path).filter(F.col("batch_id") < batch_id)
-            last = earlier.agg(F.max("batch_id")).scalar()
-            rows = rows.unionByName(earlier.filter(F.col("batch_id") == last).drop("batch_id"))
-        seen = ev.agg(F.max("epoch_ms")).scalar()
-        top = F.greatest(carried, seen) if carried is not None else seen
-        closed = F.unix_millis("window_end") - 1 <= top - delay_ms
-        rows = rows.persist()
-        lateness.list_window_events(rows.filter(closed)).write.mode("overwrite").parquet(
-            batch_path(root, "closed", batch_id))
-        rows.filter(~closed | top.isNull()).write.mode("overwrite").parquet(batch_path(root, "open", batch_id))
-        _store_max(ev, carried, root, batch_id)
+    opened = _open_rows(root)
+
+    def step(events: DataFrame, before: Column, top: int | None, batch_id: int) -> None:
+        labelled = lateness.label_late(events, scans.offset_chunk("msg_offset"), size_ms, delay_ms, seed_ms=before).persist()
+        on_time, late = lateness.split_late(labelled)
+        emit(late.select("msg_offset", "key", "ts", "window_start", "window_end", "max_ts_before", F.lit("late").alias("label")), batch_id, "late")
+        columns = ["key", "window_start", "window_end", "msg_offset", "ts"]
+        rows = on_time.select(columns).unionByName(opened.after(events.sparkSession, batch_id - 1)).persist()
+        closed = F.lit(False) if top is None else F.unix_millis("window_end") - 1 <= top - delay_ms
+        emit(lateness.list_window_events(rows.filter(closed)), batch_id)
+        opened.write(batch_id, rows.filter(~closed))
         rows.unpersist()
-        lab.unpersist()
-        ev.unpersist()
-    return handle
+        labelled.unpersist()
+
+    return step
+
 
+def last_windows(spark: SparkSession, root: str, batch_id: int | None) -> DataFrame:
+    """Listings of the windows still open after ``batch_id``, if no more rows come."""
+    return lateness.list_window_events(_open_rows(root).after(spark, batch_id))
 
-def final_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Window listings after the end of input: those closed, then those still open."""
-    parts = []
-    if is_directory(spark, f"{root}/closed"):
-        parts.append(spark.read.parquet(f"{root}/closed").drop("batch_id"))
-    if is_directory(spark, f"{root}/open"):
-        opened = spark.read.parquet(f"{root}/open")
-        last = opened.agg(F.max("batch_id")).scalar()
-        parts.append(lateness.list_window_events(opened.filter(F.col("batch_id") == last).drop("batch_id")))
-    if not parts:
-        return spark.createDataFrame(
-            [], "key string, window_start timestamp, window_end timestamp, "
-                "events array<struct<msg_offset:bigint,ts:timestamp>>, n bigint, text string")
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def session_batches(root: str, gap_s: float = 5, delay_ms: int = 10_000):
-    """Handler maintaining event-time sessions per key under a watermark.
-
-    A row is dropped as late when its time is at most ``M - delay``, ``M``
-    being the largest earlier event time of any key. Sessions whose end is at
-    or below the watermark after the batch are final (``root/closed``); the
-    others are carried in ``root/open`` to the next batch.
+
+def _open_sessions(root: str, key: str) -> Carried:
+    return Carried(root, "open", f"{key} string, s timestamp, e timestamp, n long")
+
+
+def _session_columns(rows: DataFrame, key: str) -> DataFrame:
+    return rows.select(key, F.col("s").alias("session_start"), F.col("e").alias("session_end"), F.col("n").cast("long").alias("n"))
+
+
+def _close_sessions(opened: Carried, emit: Emit, rows: DataFrame, key: str, time: str, gap_s: float, closed: Column, batch_id: int) -> None:
+    """Join the sessions of ``rows`` with open ones, emit those that are ``closed`` and carry the others over."""
+    fresh = windows.sessions(rows, [key], time, gap_s).select(key, F.col("session_start").alias("s"), F.col("session_end").alias("e"), "n")
+    merged = windows.merge_session_pieces(fresh.unionByName(opened.after(rows.sparkSession, batch_id - 1)), [key]).persist()
+    emit(_session_columns(merged.filter(closed), key), batch_id)
+    opened.write(batch_id, merged.filter(~closed))
+    merged.unpersist()
+
+
+def session_step(root: str, emit: Emit, gap_s: float = 5, delay_ms: int = 10_000) -> Step:
+    """Event-time sessions per key, each emitted once the watermark has passed its end.
+
+    An event is dropped as late when its time is at most ``M - delay``, ``M``
+    being the largest earlier event time of any key.
     """
+    opened = _open_sessions(root, "key")
+
+    def step(events: DataFrame, before: Column, top: int | None, batch_id: int) -> None:
+        traced = lateness.with_max_before(events, scans.offset_chunk("msg_offset"), seed_ms=before)
+        on_time = traced.filter(F.col("max_before_ms").isNull() | (F.col("epoch_ms") > F.col("max_before_ms") - delay_ms))
+        closed = F.lit(False) if top is None else F.unix_micros("e") <= (top - delay_ms) * 1000
+        _close_sessions(opened, emit, on_time, "key", "ts", gap_s, closed, batch_id)
+
+    return step
+
+
+def word_session_batches(root: str, emit: Emit, gap_s: float = 5):
+    """Handler for sessions of words by arrival, each emitted once its word has been absent for ``gap_s``.
+
+    Lines must come in the order of ``arrived_at``. A session that ends just when the last line arrived can still go on.
+    """
+    opened, newest = _open_sessions(root, "word"), Carried(root, "newest", "arrived_at timestamp")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ev = _valid_events(batch).persist()
-        carried = _carried_max(spark, root, batch_id)
-        traced = lateness.with_max_before(ev, scans.offset_chunk("msg_offset"), seed_ms=carried)
-        on_time = traced.filter(
-            F.col("max_before_ms").isNull() | (F.col("epoch_ms") > F.col("max_before_ms") - delay_ms)
-        )
-        fresh = windows.sessions(on_time, ["key"], "ts", gap_s).select(
-            "key", F.col("session_start").alias("s"), F.col("session_end").alias("e"), "n"
-        )
-        open_path = f"{root}/open"
-        if is_directory(spark, open_path):
-            earlier = spark.read.parquet(open_path).filter(F.col("batch_id") < batch_id)
-            last = earlier.agg(F.max("batch_id")).scalar()
-            carried_open = earlier.filter(F.col("batch_id") == last).select("key", "s", "e", "n")
-            fresh = fresh.unionByName(carried_open)
-        merged = windows.merge_session_pieces(fresh, ["key"]).persist()
-        seen = ev.agg(F.max("epoch_ms")).scalar()
-        top = F.greatest(carried, seen) if carried is not None else seen
-        closed = F.unix_micros("e") <= (top - delay_ms) * 1000
-        merged.filter(closed).write.mode("overwrite").parquet(batch_path(root, "closed", batch_id))
-        merged.filter(~closed | top.isNull()).write.mode("overwrite").parquet(batch_path(root, "open", batch_id))
-        _store_max(ev, carried, root, batch_id)
-        merged.unpersist()
-        ev.unpersist()
+        lines = batch.select("arrived_at", "line").persist()
+        top = lines.select("arrived_at").unionByName(newest.after(batch.sparkSession, batch_id - 1)).agg(F.max("arrived_at").alias("arrived_at")).persist()
+        latest = top.select(F.unix_micros("arrived_at")).first()[0]
+        words = lines.select("arrived_at", F.explode(split_fields(F.col("line"))).alias("word"))
+        closed = F.lit(False) if latest is None else F.unix_micros("e") < latest
+        _close_sessions(opened, emit, words, "word", "arrived_at", gap_s, closed, batch_id)
+        newest.write(batch_id, top)
+        top.unpersist()
+        lines.unpersist()
 
     return handle
 
 
-def final_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Sessions after the end of input: all closed ones plus those still open."""
-    schema = "key string, s timestamp, e timestamp, n long, batch_id int"
-    closed = spark.read.parquet(f"{root}/closed") if is_directory(spark, f"{root}/closed") else \
-        spark.createDataFrame([], schema)
-    if is_directory(spark, f"{root}/open"):
-        opened = spark.read.parquet(f"{root}/open")
-        last = opened.agg(F.max("batch_id")).scalar()
-        opened = opened.filter(F.col("batch_id") == last)
-    else:
-        opened = spark.createDataFrame([], schema)
-    return closed.unionByName(opened).select(
-        "key", F.col("s").alias("session_start"), F.col("e").alias("session_end"), F.col("n").cast("bigint")
-    )
+def last_sessions(spark: SparkSession, root: str, batch_id: int | None, key: str = "key") -> DataFrame:
+    """The sessions still open after ``batch_id``, if no more rows come."""
+    return _session_columns(_open_sessions(root, key).after(spark, batch_id), key)

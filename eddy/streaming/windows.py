@@ -10,7 +10,7 @@ rule use :mod:`eddy.streaming.events` instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators.windows import windowed
@@ -45,3 +45,19 @@ def session_counts_stream(df: DataFrame, keys: list[str], time: str, gap_s: floa
     return grouped.agg(F.count(F.lit(1)).alias("n")).select(
         *keys, F.col("_s.start").alias("session_start"), F.col("_s.end").alias("session_end"), "n"
     )
+
+
+def open_windows(spark: SparkSession, checkpoint: str, keys: list[str], measures: list[str]) -> DataFrame:
+    """The windows that an append-mode aggregate still holds open, read from the state in its checkpoint.
+
+    ``keys`` and ``measures`` name its columns in order; measures must be counts, sums, minima or maxima.
+    """
+    found = spark.read.format("state-metadata").load(checkpoint).filter("operatorName = 'stateStoreSave'").first()
+    state = spark.read.format("statestore").option("operatorId", found["operatorId"]).load(checkpoint)
+    key, value = (state.schema[part].dataType.names for part in ("key", "value"))
+    window = next(name for name in key if "window" in name.lower())
+    plain = [name for name in key if name != window]
+    return state.select(
+        *[F.col("key")[name].alias(k) for name, k in zip(plain, keys, strict=True)],
+        F.col("key")[window]["start"].alias("window_start"), F.col("key")[window]["end"].alias("window_end"),
+        *[F.col("value")[name].alias(m) for name, m in zip(value[-len(measures):], measures, strict=True)])

@@ -58,7 +58,7 @@ def test_merge_latest_is_repeat_safe(spark, scratch):
 
 
 def test_side_outputs_of_event_jobs(spark, sf0001, scratch):
-    from eddy.plans import events
+    from eddy.plans import events, feeds
 
     late = events.event_window_late_output_job(spark, sf0001, side_outputs=scratch)
     written = spark.read.parquet(f"{scratch}/late")
@@ -67,7 +67,7 @@ def test_side_outputs_of_event_jobs(spark, sf0001, scratch):
     windows = spark.read.parquet(f"{scratch}/windows")
     assert windows.agg(F.sum("n")).first()[0] + late.count() == events.events(spark, sf0001).count()
     quarantine = spark.read.parquet(f"{scratch}/quarantine")
-    assert quarantine.count() == events.event_rejects(spark, sf0001).count() > 0
+    assert quarantine.count() == feeds.parsed_events(spark, sf0001).filter("reason is not null").count() > 0
     assert spark.read.parquet(f"{scratch}/watermarks").count() == events.events(spark, sf0001).count()
 
 
@@ -93,3 +93,41 @@ def test_cli_prints_a_job(spark, sf0001, capsys):
 
     main(["counter_sequence_check", sf0001, "--rows", "3"])
     assert "source_id" in capsys.readouterr().out
+
+
+def test_cli_runs_a_live_job_until_its_time_is_up(sf0001, scratch, capsys):
+    from eddy.__main__ import main
+
+    main(["stream_word_count_slides", sf0001, "--root", scratch, "--interval", "1 second", "--seconds", "6", "--store", "rocksdb"])
+    printed = capsys.readouterr().out.splitlines()
+    assert printed[0].split("\t") == ["word", "rn", "total"] and len(printed) > 2000
+
+
+def test_side_outputs_go_to_a_new_folder_by_default(spark, sf0001):
+    from eddy.plans import events
+    from eddy.session import checkpoint_root, list_names
+
+    base = f"{checkpoint_root(spark)}/eddy"
+    before = set(list_names(spark, base))
+    events.parse_timed_events(spark, sf0001)
+    folder, = set(list_names(spark, base)) - before
+    assert spark.read.parquet(f"{base}/{folder}/quarantine").count() > 0
+
+
+def test_fan_out_job_reads_once_and_gives_every_line_once(spark, sf0001):
+    from eddy.plans import words
+
+    shown = []
+    counts = words.word_sliding_fan_out_job(spark, sf0001, show_lines=lambda df: shown.extend(r.line for r in df.collect()))
+    feed = spark.read.parquet(f"{sf0001}/word_feed.parquet")
+    assert sorted(shown) == sorted(r.line for r in feed.select("line").collect()) and counts.count() > 0
+
+
+def test_console_stream_prints_every_row(spark, sf0001, capsys):
+    from eddy.sinks import console_stream
+    from eddy.sources import read_table_stream
+
+    query = console_stream(read_table_stream(spark, sf0001, "counter_feed").select("seq"))
+    query.processAllAvailable()
+    query.stop()
+    assert len(capsys.readouterr().out.splitlines()) == 1 + spark.read.parquet(f"{sf0001}/counter_feed.parquet").count()

@@ -134,29 +134,18 @@ def test_dedupe_across_batches(spark, sf0001, cut_dir):
 
 
 def test_concat_of_three_stream(spark, sf0001, cut_dir):
-    from eddy.sources.tables import read_table_stream
-    from eddy.streaming import keyed as skeyed
-    from eddy.streaming.runner import finish, read_output, to_parquet
-    from eddy.session import new_scratch_path
-
-    root = new_scratch_path(spark, "concat")
-    src = read_table_stream(spark, cut_dir, feeds.KEYED_READINGS, 1)
-    finish(to_parquet(skeyed.count_batch_concat_stream(src, "key", "value", "seq"), root))
-    assert same(read_output(spark, f"{root}/out"), readings.keyed_concat_of_three_job(spark, sf0001))
+    got = streams.stream_keyed_concat_of_three(spark, cut_dir, max_files=1)
+    assert same(got, readings.keyed_concat_of_three_job(spark, sf0001))
 
 
 def test_processing_time_windows_stream(spark, sf0001, cut_dir):
     from eddy.operators.windows import windowed
-    from eddy.sources.tables import read_table_stream
-    from eddy.streaming import aggregates, windows as swindows
-    from eddy.streaming.runner import finish, to_batches
-    from eddy.session import new_scratch_path
+    from eddy.streaming import windows as swindows
+    from eddy.streaming.runner import LiveRun
 
-    root = new_scratch_path(spark, "sliding")
-    src = read_table_stream(spark, cut_dir, feeds.KEYED_READINGS, 1)
-    counts = swindows.sliding_counts_stream(src, ["key"], "arrived_at", 10, 5, "10 seconds")
-    finish(to_batches(counts, root, aggregates.write_updates(root), output_mode="update"))
-    got = aggregates.latest_updates(spark, f"{root}/updates", ["key", "window_start"])
+    run = LiveRun(spark, cut_dir, "sliding", max_files=1)
+    run.batches(swindows.sliding_counts_stream(run.feed(feeds.KEYED_READINGS), ["key"], "arrived_at", 10, 5, "10 seconds"), run.emit, "update")
+    got = run.newest_updates("key long, window_start timestamp, window_end timestamp, n long", ["key", "window_start"])
     batch = windowed(readings.readings(spark, sf0001), ["key"], "arrived_at", 10, 5).agg(
         F.count(F.lit(1)).alias("n"))
     assert same(got.select("key", "window_start", "window_end", "n"), batch)
