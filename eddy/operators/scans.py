@@ -74,6 +74,20 @@ def row_numbers(df: DataFrame, keys: list[str], order: list[str | Column], chunk
     return running_sums(df, keys, order, chunk, {name: F.lit(1).cast("bigint")}, seeds, with_totals)
 
 
+def with_previous(df: DataFrame, keys: list[str], order: list[str], chunk: Column, columns: list[str], name: str) -> DataFrame:
+    """Add ``name``: a struct of ``columns`` from the key's row just before; null on its first row.
+
+    Like :func:`running_sums`, but the chunk table carries each chunk's last row.
+    """
+    base = df.select("*", F.struct(*keys).alias("_key"), F.coalesce(chunk, F.lit(NO_CHUNK)).alias("_chunk"), F.struct(*columns).alias("_row"))
+    last = base.groupBy("_key", "_chunk").agg(F.max(F.struct(*order, "_row")).alias("_last"))
+    carry = last.select(F.col("_key").alias("_k"), F.col("_chunk").alias("_k_chunk"),
+                        F.lag("_last._row").over(Window.partitionBy("_key").orderBy("_chunk")).alias("_carry"))
+    joined = base.join(carry, (F.col("_key") == F.col("_k")) & (F.col("_chunk") == F.col("_k_chunk")))
+    within = F.lag("_row").over(Window.partitionBy("_key", "_chunk").orderBy(*order))
+    return joined.select(*df.columns, F.coalesce(within, F.col("_carry")).alias(name))
+
+
 def max_before(df: DataFrame, order: str, value: str, chunk: Column,
                name: str = "max_before", seed: Column | None = None) -> DataFrame:
     """Add ``name``: the largest ``value`` over all strictly earlier rows, of any key.

@@ -16,6 +16,7 @@ JOBS = {
     "order_revenue_by_address": orders.order_revenue_by_address,
     "order_revenue_hourly": orders.order_revenue_hourly,
     "order_pair_wait_profile": orders.order_pair_wait_profile,
+    "order_detail_history": orders.order_detail_history,
     "unpaired_order_messages": orders.unpaired_order_messages,
     "order_pair_latency_by_address": orders.order_pair_latency_by_address,
     "order_result_upsert": orders.order_result_upsert,
@@ -27,6 +28,8 @@ JOBS = {
     "clock_watermark": events.clock_watermark,
     "event_window_listing_job": events.event_window_listing_job,
     "event_window_late_output_job": events.event_window_late_output_job,
+    "watermark_delay_choice": events.watermark_delay_choice,
+    "rejected_event_replay_job": events.rejected_event_replay_job,
     "event_tumbling_counts": events.event_tumbling_counts,
     "event_window_counts_to_table": events.event_window_counts_to_table,
     "delayed_event_sliding_job": events.delayed_event_sliding_job,

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eddy.functions.parsing import strip_control, whole_decimal
 from eddy.functions.timefmt import hour_start, millis_between, utc_date
-from eddy.operators import lateness, scans, sketches, topk, windows
+from eddy.operators import lateness, records, scans, sketches, topk, windows
 from eddy.plans import feeds
 from eddy.session import new_scratch_path
 from eddy.sinks.tables import merge_latest, overwrite_partitions, write_table
@@ -122,6 +123,40 @@ def event_window_late_output_job(spark: SparkSession, data_dir: str,
     return write_table(late.select(*columns, F.lit("late").alias("label")), f"{folder}/late").select(columns)
 
 
+def watermark_delay_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events each watermark delay in whole seconds would lose from their 3 s windows.
+
+    ``needed`` events are on time from this delay on, ``late`` ones only with a longer delay.
+    """
+    behind = F.unix_millis("max_ts_before") - F.unix_millis("window_end") + 1
+    delay = F.when(behind < 0, 0).otherwise(F.floor(behind / 1000) + 1).cast("bigint")
+    counts = labelled(spark, data_dir).groupBy(delay.alias("delay_s")).agg(F.count("*").alias("needed")).withColumn("all", F.lit(1))
+    summed = scans.running_sums(counts, ["all"], ["delay_s"], scans.offset_chunk("delay_s"), {"on_time": F.col("needed")}, with_totals=True)
+    late = F.col("on_time_total") - F.col("on_time")
+    return summed.select("delay_s", "needed", late.alias("late"), (late / F.col("on_time_total")).alias("late_share"))
+
+
+def rejected_event_replay_job(spark: SparkSession, data_dir: str, side_outputs: str | None = None) -> DataFrame:
+    """Rejected event messages read with looser rules, to replay those whose time is still clear.
+
+    Bars part fields like commas, and the time may be padded or written as any decimal number that is a whole number of
+    milliseconds. Recovered events go to the table ``replay`` under ``side_outputs``, or a new folder, the others
+    to ``quarantine``; a rerun replaces both.
+    """
+    field = F.split("line", "[,|]", -1)
+    number = whole_decimal(strip_control(F.get(field, 1)))
+    rows = feeds.rejects(spark, data_dir, "event").withColumn(
+        "epoch_ms", F.when(number.between(records.MIN_EPOCH_MS, records.MAX_EPOCH_MS), number)).persist()
+    recovered = F.col("epoch_ms").isNotNull()
+    out = rows.select("msg_offset", recovered.alias("recovered"), F.when(recovered, F.get(field, 0)).alias("key"), "epoch_ms",
+                      F.timestamp_millis("epoch_ms").alias("ts"))
+    folder = feeds.side_folder(spark, side_outputs, "event-replay")
+    replay = write_table(out.filter("recovered"), f"{folder}/replay")
+    kept = write_table(rows.filter(~recovered).select("msg_offset", "line", "reason"), f"{folder}/quarantine")
+    rows.unpersist()
+    return replay.unionByName(kept.select("msg_offset", F.lit(False).alias("recovered")), allowMissingColumns=True)
+
+
 def event_tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key and 3 s window: on-time events, first and last event time."""
     return _on_time_windows(spark, data_dir).groupBy("key", "window_start").agg(
@@ -318,3 +353,6 @@ SELECT key, min(ts) AS session_start, max(ts) + INTERVAL 5 SECOND AS session_end
 GROUP BY key, sid""")
 STREAM_DEDUPE_MESSAGES_SQL = """SELECT DISTINCT msg_offset, arrived_at AT TIME ZONE 'UTC' AS arrived_at, line FROM event_feed"""
 STREAM_SPLIT_LATE_SQL = event_sql("SELECT msg_offset, key, ts, window_start, is_late FROM lab2")
+WATERMARK_DELAY_CHOICE_SQL = event_sql("""SELECT delay_s, count(*) AS needed, (sum(count(*)) OVER (ORDER BY delay_s DESC)) - count(*) AS late,
+  ((sum(count(*)) OVER (ORDER BY delay_s DESC)) - count(*)) / sum(count(*)) OVER () AS late_share
+  FROM (SELECT greatest(0, CAST(floor((m_ms - ws_ms - 3000 + 1) / 1000.0) AS BIGINT) + 1) AS delay_s FROM lab) GROUP BY delay_s""")

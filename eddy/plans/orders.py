@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.timefmt import hour_start, millis_between, parse_utc_datetime
 from eddy.operators import joins, records
-from eddy.operators.scans import offset_chunk, running_sums
+from eddy.operators.scans import offset_chunk, running_sums, with_previous
 from eddy.plans import feeds
 from eddy.session import new_scratch_path
 from eddy.sinks.jdbc import append_jdbc
@@ -167,6 +167,25 @@ def order_pair_wait_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_detail_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Every version of an order's creation time and address, with the span in which it held.
+
+    A version starts with the first detail and whenever one differs from that before it. The versions are written
+    to ``table``, or a new one; a rerun writes the same. An order's details are scanned in hours of ``logged_at``.
+    """
+    hour = F.floor(F.unix_micros("logged_at") / 3_600_000_000).cast("bigint")
+    order, held = ["logged_at", "msg_offset"], F.struct("create_time", "address")
+    details = with_previous(feeds.valid_details(spark, data_dir), ["order_id"], order, hour, ["create_time", "address"], "before")
+    numbered = running_sums(details, ["order_id"], order, hour, {"version": (~F.col("before").eqNullSafe(held)).cast("bigint")})
+    versions = numbered.groupBy("order_id", "version").agg(
+        F.first("create_time").alias("create_time"), F.first("address").alias("address"), F.min("logged_at").alias("valid_from"),
+        F.count("*").alias("messages"))
+    following = versions.select("order_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return write_table(versions.join(following, ["order_id", "version"], "left").select(
+        "order_id", "version", "create_time", "address", "valid_from", "valid_to", "messages"),
+        table or new_scratch_path(spark, "order-detail-history"))
+
+
 def unpaired_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages that the pairing never used, and whether they were overwritten or still wait.
 
@@ -300,3 +319,9 @@ STREAM_OVERDUE_ORDERS_SQL = order_sql("""SELECT order_id, CASE WHEN i = least(i,
   WHERE (i IS NULL OR d IS NULL OR greatest(i, d) > least(i, d) + INTERVAL 1 HOUR)
     AND (SELECT max(logged_at AT TIME ZONE 'UTC') FROM (SELECT logged_at FROM item_feed UNION ALL SELECT logged_at FROM detail_feed))
       > least(i, d) + INTERVAL 1 HOUR""")
+ORDER_DETAIL_HISTORY_SQL = order_sql("""SELECT order_id, version, any_value(create_time) AS create_time, any_value(address) AS address,
+  min(logged_at) AS valid_from, lead(min(logged_at)) OVER (PARTITION BY order_id ORDER BY version) AS valid_to, count(*) AS messages
+  FROM (SELECT *, CAST(sum(CASE WHEN before IS NOT DISTINCT FROM (create_time, address) THEN 0 ELSE 1 END)
+      OVER (PARTITION BY order_id ORDER BY logged_at, msg_offset ROWS UNBOUNDED PRECEDING) AS BIGINT) AS version
+    FROM (SELECT *, lag((create_time, address)) OVER (PARTITION BY order_id ORDER BY logged_at, msg_offset) AS before FROM vd))
+  GROUP BY order_id, version""")

@@ -100,3 +100,29 @@ def test_equal_offsets_of_two_partitions_are_two_messages(spark):
     rows = [(0, 5, "a"), (1, 5, "b"), (1, 5, "b")]
     messages = spark.createDataFrame(rows, "partition int, msg_offset long, line string")
     assert sorted(r.line for r in records.distinct_messages(messages).collect()) == ["a", "b"]
+
+
+def test_whole_decimals_are_read_exactly(spark):
+    from decimal import Decimal
+
+    from eddy.functions.parsing import whole_decimal
+
+    good = ["5000", "+5.000e3", "-12.50E2", "0", "-0.0e99999999999999999999", "00012.", ".5e1", "253402300799999", "1e15", "123456789012345678"]
+    bad = [None, "", ".", "e5", "0.5", "1e-1", "5 000", "1e99999999999999999999", "1.2.3", "0x5", "1234567890123456789", "5\n", "\u0665"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in good + bad], "t string").coalesce(1).select(whole_decimal(F.col("t"))).collect()]
+    assert got == [int(Decimal(t)) if "e9" not in t else 0 for t in good] + [None] * len(bad)
+
+
+def test_rejected_events_are_replayed_once(spark, scratch):
+    from eddy.plans import events
+
+    # Made-up lines: some that the event parser takes, others that it rejects.
+    lines = ["k,5000", "k, 5000", "k|5.000e3|x", "|7", "k,0.5", "k", None, ",,", "k,999999999999999", "K ,12 ", "K ,12 "]
+    rows = [(min(i, 9), line) for i, line in enumerate(lines)]
+    data = spark.createDataFrame(rows, "msg_offset long, line string").withColumn("arrived_at", F.current_timestamp())
+    data.write.parquet(f"{scratch}/data/event_feed.parquet")
+    for _ in range(2):
+        got = {r.msg_offset: (r.recovered, r.key, r.epoch_ms) for r in events.rejected_event_replay_job(spark, f"{scratch}/data", f"{scratch}/side").collect()}
+        assert spark.read.parquet(f"{scratch}/side/replay").count() == 4
+    lost = (False, None, None)
+    assert got == {1: (True, "k", 5000), 2: (True, "k", 5000), 3: (True, "", 7), 9: (True, "K ", 12), 4: lost, 5: lost, 6: lost, 7: lost, 8: lost}
