@@ -24,10 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eddy.llm.bit_filter import bit_filter, may_hold
 from eddy.llm.components import components
 from eddy.llm.shingles import PARITY_WORDS, parities, part_keys, set_keys, shingle_sets
 from eddy.llm.words import slices
-from eddy.session import new_scratch_path
+from eddy.session import new_scratch_path, remove_folder
 from eddy.sinks.tables import write_table
 from eddy.sources import read_table
 
@@ -47,22 +48,39 @@ def _by_parts(docs: DataFrame, schema: str, step) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document its set's size and keys, a ``code`` that rises with the size, and the keys of its parts."""
+def _codes(n: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Numbers that rise with the size of a set and mostly tell sets apart."""
+    return (np.minimum(n, (1 << 24) - 1) << 39) | (key & ((1 << 39) - 1))
+
+
+def _signatures(docs: DataFrame, size: int) -> DataFrame:
+    """Per document its set's size, keys and code."""
     def step(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         sets = shingle_sets(texts, size)
-        n, (key, key2), parts = np.diff(sets.first), set_keys(sets), part_keys(sets, percent)
-        code = (np.minimum(n, (1 << 24) - 1) << 39) | (key & ((1 << 39) - 1))
-        lists = pa.ListArray.from_arrays(pa.array(parts.first, pa.int32()), pa.array(parts.hashes.view(np.int64)))
-        return pa.RecordBatch.from_arrays([doc_ids, *map(pa.array, (n, key, key2, code)), lists],
-                                          ["doc_id", "n_shingles", "key", "key2", "code", "parts"])
+        n, (key, key2) = np.diff(sets.first), set_keys(sets)
+        return pa.RecordBatch.from_arrays([doc_ids, *map(pa.array, (n, key, key2, _codes(n, key)))], ["doc_id", "n_shingles", "key", "key2", "code"])
 
-    return _by_parts(docs, "doc_id long, n_shingles long, key long, key2 long, code long, parts array<long>", step)
+    return _by_parts(docs, "doc_id long, n_shingles long, key long, key2 long, code long", step)
 
 
-def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """Per document the keys of its set, its size, its parities and all its shingles."""
+def _regions(docs: DataFrame, size: int, percent: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """``region, code`` for the parts of every document's set, or of those parts that the filter ``wanted`` may hold."""
     def step(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        sets = shingle_sets(texts, size)
+        parts = part_keys(sets, percent)
+        region, code = parts.hashes.view(np.int64), np.repeat(_codes(np.diff(sets.first), set_keys(sets)[0]), np.diff(parts.first))
+        if wanted is not None:
+            there = may_hold(wanted, region)
+            region, code = region[there], code[there]
+        return pa.RecordBatch.from_arrays([pa.array(region), pa.array(code)], ["region", "code"])
+
+    return _by_parts(docs, "region long, code long", step)
+
+
+def _sets(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
+    """Keys, size, parities and all shingles of the sets of documents whose id the filter ``wanted`` may hold."""
+    def step(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        texts = texts.filter(pa.array(may_hold(wanted, doc_ids.to_numpy())))
         sets = shingle_sets(texts, size)
         lists = pa.ListArray.from_arrays(pa.array(sets.first, pa.int32()), pa.array(sets.hashes.view(np.int64)))
         bits = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * PARITY_WORDS, pa.int32()), pa.array(parities(sets)))
@@ -81,10 +99,15 @@ def _possible(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "set").join(other, "pivot").filter(kept).select("set", "pivot", "by_pivot")
 
 
-def _first_pairs(signed: DataFrame, sets: DataFrame, path: str) -> DataFrame:
-    """Pairs of set and pivot for all sets that agree in a part."""
-    parts = signed.select("code", F.explode("parts").alias("region"))
-    several = write_table(parts.groupBy("region").count().filter("count > 1").select("region"), f"{path}/several")
+def _first_pairs(docs: DataFrame, sets: DataFrame, size: int, percent: int, path: str) -> DataFrame:
+    """Pairs of set and pivot for all sets that agree in a part.
+
+    Parts are many, and most belong to one document. They are found twice rather than stored, the second time only
+    those that several documents have.
+    """
+    counts = _regions(docs, size, percent).groupBy("region").count()
+    several = write_table(counts.filter("count > 1").select("region"), f"{path}/several")
+    parts = _regions(docs, size, percent, bit_filter(several))
     # A code can stand for several sets of one size; all of them go on.
     members = write_table(parts.join(several, "region").distinct().join(sets.select("code", "set"), "code").select("region", "set"), f"{path}/members")
     sizes = write_table(members.groupBy("region").agg(F.count("*").alias("n")).filter("n > 1"), f"{path}/sizes")
@@ -133,13 +156,12 @@ def _next_pairs(compared: DataFrame, percent: int, path: str) -> DataFrame:
     return write_table(each.union(large).groupBy("set", "pivot").agg(F.max("by_pivot").alias("by_pivot")), path)
 
 
-def link_sets(docs: DataFrame, signed: DataFrame, sets: DataFrame, size: int, percent: int, path: str) -> DataFrame:
+def link_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int, path: str) -> DataFrame:
     """Links (high, low) that connect all ``sets`` (set, doc_id, key, key2, code) overlapping by ``percent`` or more."""
-    pairs = _first_pairs(signed, sets, path)
+    pairs = _first_pairs(docs, sets, size, percent, path)
     # Later regions hold no other sets than the first ones.
     met = write_table(pairs.select("set").union(pairs.select("pivot")).distinct().join(sets.drop("code"), "set"), f"{path}/compared-sets")
-    texts = docs.select("doc_id", "text").join(met.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
-    shingles = _sets(texts, size).join(met, ["key", "key2"]).dropDuplicates(["set"]).select("set", "n", "parities", "shingles")
+    shingles = _sets(docs, size, bit_filter(met.select("doc_id"))).join(met, ["key", "key2"]).dropDuplicates(["set"]).select("set", "n", "parities", "shingles")
     found = write_table(shingles, f"{path}/shingles")
     shingles = found.select("set", "shingles")
     of_pivot = shingles.select(F.col("set").alias("pivot"), F.col("shingles").alias("others"))
@@ -153,10 +175,13 @@ def link_sets(docs: DataFrame, signed: DataFrame, sets: DataFrame, size: int, pe
             _possible(pairs, found, percent).join(shingles, "set").join(of_pivot, "pivot").withColumn("shared", F.size(F.array_intersect("shingles", "others")))
             .select("set", "pivot", "by_pivot", n.alias("n"), (n - others).alias("more"), (100 * F.col("shared") >= percent * union).alias("close"),
                     (1 - F.col("shared") / union).alias("distance"), differs.alias("differs")), f"{path}/compared-{turn}")
-        close = compared.filter("close").select(F.greatest("set", "pivot").alias("high"), F.least("set", "pivot").alias("low"))
+        close = write_table(compared.filter("close").select(F.greatest("set", "pivot").alias("high"), F.least("set", "pivot").alias("low")),
+                            f"{path}/links-{turn}")
         links = close if links is None else links.union(close)
+        pairs = _next_pairs(compared, percent, f"{path}/pairs-{turn + 1}")
+        for done in (f"compared-{turn}", *[f"pairs-{turn + 1}-{part}" for part in ("nearest", "often", "members", "regions")]):
+            remove_folder(docs.sparkSession, f"{path}/{done}")
         turn += 1
-        pairs = _next_pairs(compared, percent, f"{path}/pairs-{turn}")
     return links if links is not None else pairs.select(F.col("set").alias("high"), F.col("pivot").alias("low"))
 
 
@@ -169,13 +194,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     component is null if it has no other row.
     """
     path = new_scratch_path(docs.sparkSession, "jaccard-join")
-    signed = write_table(_signatures(docs, size, percent), f"{path}/signed")
+    signed = write_table(_signatures(docs, size), f"{path}/signed")
     keys = ["key", "key2"]
     distinct = signed.filter("n_shingles > 0").groupBy(*keys).agg(F.min("code").alias("code"), F.min("doc_id").alias("doc_id"))
     sets = write_table(distinct.orderBy("code").withColumn("set", F.monotonically_increasing_id()), f"{path}/sets")
     # An id that is null for all rows of a set still leads to its text.
     found = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "text")
-    links = link_sets(found, signed, sets.withColumn("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63)))), size, percent, path)
+    links = link_sets(found, sets.withColumn("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63)))), size, percent, path)
     roots = components(links)
     grouped = write_table(sets.select("set", *keys, "doc_id").join(roots, F.col("set") == F.col("node"), "left")
                           .select(*keys, "doc_id", F.coalesce("root", "set").alias("root")), f"{path}/grouped")
