@@ -80,14 +80,30 @@ def _regions(docs: DataFrame, size: int, percent: int, wanted: np.ndarray | None
 def _sets(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
     """Keys, size, parities and all shingles of the sets of documents whose id the filter ``wanted`` may hold."""
     def step(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        texts = texts.filter(pa.array(may_hold(wanted, doc_ids.to_numpy())))
+        there = pa.array(may_hold(wanted, doc_ids.to_numpy()))
+        doc_ids, texts = doc_ids.filter(there), texts.filter(there)
         sets = shingle_sets(texts, size)
         lists = pa.ListArray.from_arrays(pa.array(sets.first, pa.int32()), pa.array(sets.hashes.view(np.int64)))
         bits = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * PARITY_WORDS, pa.int32()), pa.array(parities(sets)))
-        return pa.RecordBatch.from_arrays([*map(pa.array, (*set_keys(sets), np.diff(sets.first))), bits, lists],
-                                          ["key", "key2", "n", "parities", "shingles"])
+        return pa.RecordBatch.from_arrays([doc_ids, *map(pa.array, (*set_keys(sets), np.diff(sets.first))), bits, lists],
+                                          ["doc_id", "key", "key2", "n", "parities", "shingles"])
 
-    return _by_parts(docs, "key long, key2 long, n long, parities array<long>, shingles array<long>", step)
+    return _by_parts(docs, "doc_id long, key long, key2 long, n long, parities array<long>, shingles array<long>", step)
+
+
+def _stored_sets(docs: DataFrame, met: DataFrame, size: int, path: str) -> DataFrame:
+    """One row for each set of ``met`` (set, doc_id, key, key2) with its size, parities and shingles.
+
+    Each set comes from the document that stands for it. Only where that row is repeated are its copies dropped
+    afterwards, as this shuffles whole sets.
+    """
+    columns = ["set", "n", "parities", "shingles"]
+    found = write_table(_sets(docs, size, bit_filter(met.select("doc_id"))).join(met, ["doc_id", "key", "key2"]).select(columns), f"{path}/shingles")
+    again = write_table(found.groupBy("set").count().filter("count > 1").select("set"), f"{path}/repeated")
+    if not again.limit(1).count():
+        return found
+    once = found.join(again, "set", "left_anti").union(found.join(again, "set", "left_semi").dropDuplicates(["set"]))
+    return write_table(once, f"{path}/shingles-once")
 
 
 def _possible(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
@@ -161,18 +177,20 @@ def link_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int, path: s
     pairs = _first_pairs(docs, sets, size, percent, path)
     # Later regions hold no other sets than the first ones.
     met = write_table(pairs.select("set").union(pairs.select("pivot")).distinct().join(sets.drop("code"), "set"), f"{path}/compared-sets")
-    shingles = _sets(docs, size, bit_filter(met.select("doc_id"))).join(met, ["key", "key2"]).dropDuplicates(["set"]).select("set", "n", "parities", "shingles")
-    found = write_table(shingles, f"{path}/shingles")
+    found = _stored_sets(docs, met, size, path)
     shingles = found.select("set", "shingles")
-    of_pivot = shingles.select(F.col("set").alias("pivot"), F.col("shingles").alias("others"))
 
     links, turn = None, 0
     while pairs.limit(1).count():
         n, others = F.size("shingles"), F.size("others")
         union = n + others - F.col("shared")
         differs = F.when(F.col("by_pivot"), F.concat(F.array_except("shingles", "others"), F.array_except("others", "shingles")))
+        # Pairs are small beside the sets, so they are stored first: sets then move once, to their pivot.
+        possible = write_table(_possible(pairs, found, percent), f"{path}/possible-{turn}")
+        pivots = write_table(possible.select("pivot").distinct(), f"{path}/pivots-{turn}")
+        of_pivot = shingles.withColumnsRenamed({"set": "pivot", "shingles": "others"}).join(pivots, "pivot", "left_semi")
         compared = write_table(
-            _possible(pairs, found, percent).join(shingles, "set").join(of_pivot, "pivot").withColumn("shared", F.size(F.array_intersect("shingles", "others")))
+            shingles.join(possible, "set").join(of_pivot, "pivot").withColumn("shared", F.size(F.array_intersect("shingles", "others")))
             .select("set", "pivot", "by_pivot", n.alias("n"), (n - others).alias("more"), (100 * F.col("shared") >= percent * union).alias("close"),
                     (1 - F.col("shared") / union).alias("distance"), differs.alias("differs")), f"{path}/compared-{turn}")
         close = write_table(compared.filter("close").select(F.greatest("set", "pivot").alias("high"), F.least("set", "pivot").alias("low")),
