@@ -28,7 +28,7 @@ from eddy.llm.bit_filter import bit_filter, may_hold
 from eddy.llm.components import components
 from eddy.llm.shingles import PARITY_WORDS, parities, part_keys, set_keys, shingle_sets
 from eddy.llm.words import slices
-from eddy.session import new_scratch_path, remove_folder
+from eddy.session import freed_shuffles, new_scratch_path, remove_folder
 from eddy.sinks.tables import write_table
 from eddy.sources import read_table
 
@@ -211,7 +211,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     Null texts and texts without words link with nothing. Rows with a null id link like others; their
     component is null if it has no other row.
     """
-    path = new_scratch_path(docs.sparkSession, "jaccard-join")
+    with freed_shuffles(docs.sparkSession):
+        return _components_of(docs, size, percent, new_scratch_path(docs.sparkSession, "jaccard-join"))
+
+
+def _components_of(docs: DataFrame, size: int, percent: int, path: str) -> DataFrame:
     signed = write_table(_signatures(docs, size), f"{path}/signed")
     keys = ["key", "key2"]
     distinct = signed.filter("n_shingles > 0").groupBy(*keys).agg(F.min("code").alias("code"), F.min("doc_id").alias("doc_id"))
