@@ -55,6 +55,19 @@ def new_scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/eddy/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder path under the shared checkpoint folder, removed when the block ends.
+
+    What is still needed afterwards must be written elsewhere before, as DataFrames are lazy.
+    """
+    path = new_scratch_path(spark, name)
+    try:
+        yield path
+    finally:
+        remove_folder(spark, path)
+
+
 @contextmanager
 def freed_shuffles(spark: SparkSession) -> Iterator[None]:
     """Queries run inside free their shuffle files as soon as they end.
