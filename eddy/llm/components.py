@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.session import new_scratch_path
 from eddy.sinks.tables import write_table
 
 
@@ -13,14 +12,14 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return links.filter("high != low").distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, path: str) -> DataFrame:
     """``node, root`` for every linked node (high, low with low < high); the root is its component's least node, which is left out.
 
     Each turn links every node's higher neighbours, then its lower ones, to its least neighbour. Components become stars
     in a number of turns that grows with the logarithm of their size. A node with many neighbours only passes through counts
-    and joins, which Spark can split.
+    and joins, which Spark can split. Tables are written under ``path``; the result reads the last one.
     """
-    path, turn = new_scratch_path(links.sparkSession, "components"), 0
+    turn = 0
     stars = write_table(_distinct_links(links.select("high", "low")), f"{path}/0")
     # In a star, no node is high in one link and low in another, nor high in two.
     while stars.join(stars.select(F.col("low").alias("high")), "high", "left_semi").limit(1).count() or \

@@ -5,12 +5,13 @@ other. Unrelated texts all have distance 1, where no pivot tells them apart; doc
 meet in regions of sets that agree in a whole part, as any close pair does in one at least. From there the join
 goes region by region:
 
-1. The set of a region that meets most others is its pivot. Sets close to it are linked to it, and so among themselves.
-2. Every set differs from the pivot in some shingles. One that is not close to the pivot shares such differences with all
+1. Small regions are compared pair by pair.
+2. Of a larger one, the set that meets most others is the pivot. Sets close to it are linked to it, and so among themselves.
+3. Every set differs from the pivot in some shingles. One that is not close to the pivot shares such differences with all
    sets close to it, and they are more than about half of those that the other one has.
-3. So the region splits by rare differences into smaller ones, without the pivot. Sets close to the
+4. So the region splits by rare differences into smaller ones, without the pivot. Sets close to the
    pivot go along only within a window: those that the triangle inequality lets be close to one that is not.
-4. Small regions are compared pair by pair, larger ones again by a pivot.
+   The smaller regions are treated in the same way.
 
 Links to pivots replace all pairs within a group, and connect the same documents.
 """
@@ -28,7 +29,7 @@ from eddy.llm.bit_filter import bit_filter, may_hold
 from eddy.llm.components import components
 from eddy.llm.shingles import PARITY_WORDS, parities, part_keys, set_keys, shingle_sets
 from eddy.llm.words import slices
-from eddy.session import freed_shuffles, new_scratch_path, remove_folder
+from eddy.session import freed_shuffles, new_scratch_path, remove_folder, scratch_folder
 from eddy.sinks.tables import write_table
 from eddy.sources import read_table
 
@@ -116,7 +117,7 @@ def _possible(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
 
 
 def _first_pairs(docs: DataFrame, sets: DataFrame, size: int, percent: int, path: str) -> DataFrame:
-    """Pairs of set and pivot for all sets that agree in a part.
+    """Pairs of sets that agree in a part: all pairs of small regions, those with the pivot of large ones.
 
     Parts are many, and most belong to one document. They are found twice rather than stored, the second time only
     those that several documents have.
@@ -127,11 +128,15 @@ def _first_pairs(docs: DataFrame, sets: DataFrame, size: int, percent: int, path
     # A code can stand for several sets of one size; all of them go on.
     members = write_table(parts.join(several, "region").distinct().join(sets.select("code", "set"), "code").select("region", "set"), f"{path}/members")
     sizes = write_table(members.groupBy("region").agg(F.count("*").alias("n")).filter("n > 1"), f"{path}/sizes")
-    met = write_table(members.join(sizes, "region").groupBy("set").agg(F.sum("n").alias("met")), f"{path}/met")
-    pivots = write_table(members.join(met, "set").groupBy("region").agg(F.max(F.struct("met", "set")).alias("pivot"))
-                         .select("region", "pivot.set").withColumnRenamed("set", "pivot"), f"{path}/pivots")
-    return write_table(members.join(pivots, "region").filter("set != pivot").select("set", "pivot", F.lit(True).alias("by_pivot")).distinct(),
-                       f"{path}/pairs-0")
+    small = members.join(sizes.filter(F.col("n") <= SMALL), "region").select("region", "set")
+    each = (small.join(small.withColumnRenamed("set", "pivot"), "region").filter("set > pivot")
+            .select("set", "pivot", F.lit(False).alias("by_pivot")))
+    large = write_table(members.join(sizes.filter(F.col("n") > SMALL), "region"), f"{path}/large")
+    met = write_table(large.groupBy("set").agg(F.sum("n").alias("met")), f"{path}/met")
+    pivots = write_table(large.join(met, "set").groupBy("region").agg(F.max(F.struct("met", "set")).alias("most"))
+                         .select("region", F.col("most.set").alias("pivot")), f"{path}/pivots")
+    beside = large.join(pivots, "region").filter("set != pivot").select("set", "pivot", F.lit(True).alias("by_pivot"))
+    return write_table(each.union(beside).groupBy("set", "pivot").agg(F.max("by_pivot").alias("by_pivot")), f"{path}/pairs-0")
 
 
 def _next_pairs(compared: DataFrame, percent: int, path: str) -> DataFrame:
@@ -211,8 +216,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     Null texts and texts without words link with nothing. Rows with a null id link like others; their
     component is null if it has no other row.
     """
-    with freed_shuffles(docs.sparkSession):
-        return _components_of(docs, size, percent, new_scratch_path(docs.sparkSession, "jaccard-join"))
+    spark = docs.sparkSession
+    with freed_shuffles(spark), scratch_folder(spark, "jaccard-join") as path:
+        return write_table(_components_of(docs, size, percent, path), new_scratch_path(spark, "near-duplicates"))
 
 
 def _components_of(docs: DataFrame, size: int, percent: int, path: str) -> DataFrame:
@@ -223,7 +229,7 @@ def _components_of(docs: DataFrame, size: int, percent: int, path: str) -> DataF
     # An id that is null for all rows of a set still leads to its text.
     found = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "text")
     links = link_sets(found, sets.withColumn("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63)))), size, percent, path)
-    roots = components(links)
+    roots = components(links, f"{path}/components")
     grouped = write_table(sets.select("set", *keys, "doc_id").join(roots, F.col("set") == F.col("node"), "left")
                           .select(*keys, "doc_id", F.coalesce("root", "set").alias("root")), f"{path}/grouped")
     least = write_table(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")), f"{path}/least")

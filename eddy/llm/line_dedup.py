@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eddy.session import new_scratch_path
+from eddy.session import new_scratch_path, scratch_folder
 from eddy.sinks.tables import write_table
 from eddy.sources import read_table
 
@@ -70,7 +70,12 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Places are in the order of document id, then line. A run holds ``min_words`` words or more, which
     are separated by spaces and U+0009 to U+000D. Empty lines may be part of runs.
     """
-    path = new_scratch_path(docs.sparkSession, "line-dedup")
+    spark = docs.sparkSession
+    with scratch_folder(spark, "line-dedup") as path:
+        return write_table(_repeated_runs(docs, min_words, path), new_scratch_path(spark, "repeated-runs"))
+
+
+def _repeated_runs(docs: DataFrame, min_words: int, path: str) -> DataFrame:
     line = F.col("text_line")
     lines = write_table(
         docs.select(*[c.alias(n) for n, c in _document().items()], F.posexplode(F.split("text", "\n")).alias("line", "text_line"))

@@ -63,9 +63,9 @@ def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_components_of_a_chain(spark):
+def test_components_of_a_chain(spark, scratch):
     links = spark.createDataFrame([(i + 1, i) for i in range(20)] + [(31, 30), (31, 30), (40, 30)], "high long, low long")
-    assert {(r.node, r.root) for r in components(links).collect()} == {(i, 0) for i in range(1, 21)} | {(31, 30), (40, 30)}
+    assert {(r.node, r.root) for r in components(links, scratch).collect()} == {(i, 0) for i in range(1, 21)} | {(31, 30), (40, 30)}
 
 
 def test_parts_of_very_large_sets():
