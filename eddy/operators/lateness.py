@@ -86,11 +86,14 @@ def sliding_counts_with_delay(events: DataFrame, chunk: Column, key: str = "key"
 
     Each window is judged on its own: a row counts in window ``[s, s + size)``
     unless ``s + size <= M - delay``, with ``M`` the largest earlier event time.
+    Windows start at multiples of ``slide_ms``, whatever their size.
     """
     traced = with_max_before(events, chunk, order, epoch_ms)
     t = F.col(epoch_ms)
     last_start = window_start_ms(t, slide_ms)
-    starts = F.sequence(last_start - (size_ms - slide_ms), last_start, F.lit(slide_ms).cast("bigint"))
+    first_start = window_start_ms(t - size_ms, slide_ms) + slide_ms
+    # Windows shorter than their slide leave gaps, where a row has none.
+    starts = F.when(first_start <= last_start, F.sequence(first_start, last_start, F.lit(slide_ms).cast("bigint")))
     spread = traced.select(key, "max_before_ms", F.explode(starts).alias("_start"))
     closed = (F.col("_start") + size_ms) <= (F.col("max_before_ms") - delay_ms)
     counted = spread.filter(F.col("max_before_ms").isNull() | ~closed)

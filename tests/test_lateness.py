@@ -47,3 +47,13 @@ def test_sparse_offsets_and_epoch_floor(spark):
     lab = lateness.label_late(df, scans.offset_chunk("msg_offset", 1000)).orderBy("msg_offset").collect()
     assert [r.max_ts_before.timestamp() for r in lab] == [0.0, 0.0, 1.0, 20.0]
     assert [r.is_late for r in lab] == [False, False, False, True]
+
+
+def test_sliding_windows_start_at_multiples_of_the_slide(spark):
+    times = [0, 2999, 3000, 6999, 7000, 9500]
+    df = spark.createDataFrame([(i, "k", t) for i, t in enumerate(times)], "msg_offset long, key string, epoch_ms long")
+    for size, slide in [(7000, 3000), (6000, 3000), (2000, 3000)]:
+        out = lateness.sliding_counts_with_delay(df, scans.offset_chunk("msg_offset"), size_ms=size, slide_ms=slide, delay_ms=60_000)
+        got = {r.start: r.n for r in out.select(F.unix_millis("window_start").alias("start"), "n").collect()}
+        counts = {s: sum(s <= t < s + size for t in times) for s in range(-9000, 12000, slide)}
+        assert got == {s: n for s, n in counts.items() if n}
