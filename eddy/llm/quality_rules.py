@@ -1,13 +1,15 @@
 """Quality rules: measures of repetition and symbols, and a likelihood ratio against trusted text.
 
-Two multinomials over hashed word n-grams are counted, one from trusted
-documents and one from the whole corpus. A document's score is the mean, over
-its n-grams, of log p(trusted) - log p(corpus): above zero it reads like the trusted
-text, far below zero it is made of what trusted text lacks.
+Two multinomials over hashed words and word pairs are counted, one from trusted
+documents and one from the whole corpus. They tell apart the n-grams that are frequent in the
+corpus; all others count as one. A document's score is the mean, over its n-grams, of
+log p(trusted) - log p(corpus): above zero it reads like the trusted text, far below
+zero it is made of what trusted text lacks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,11 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.llm.calibration import best_cut
+from eddy.llm.gram_counts import frequent_grams, places
 from eddy.llm.hashed_counts import hashed_counts
 from eddy.llm.words import by_slices, ngrams, slices, utf8, words
 from eddy.sources import read_table
 
-SLOTS = 1 << 16
+#: Most n-grams that the model tells apart: those that make up at least this part of all.
+MOST_GRAMS = 1 << 18
 #: Most labelled documents of either class that fitting looks at.
 FIT_ROWS = 20_000
 SYMBOLS = np.zeros(256, dtype=bool)
@@ -32,27 +36,28 @@ JUDGED = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_re
 
 
 class QualityModel(NamedTuple):
-    """Log ratio of every slot, and the score from which a document is kept."""
+    """Known n-grams by hash, their log ratios with that of all others last, and the score from which a document is kept."""
 
+    known: np.ndarray
     ratios: np.ndarray
     threshold: float
 
 
-def _slots(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of the single words and word pairs of every text, with the number of the text."""
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the single words and word pairs of every text, with the number of the text."""
     found = words(texts)
     grams = [found, ngrams(found, 2)]
     row = np.concatenate([np.repeat(np.arange(len(texts)), np.diff(g.first)) for g in grams])
-    return (np.concatenate([g.hashes for g in grams]) % np.uint64(slots)).astype(np.int64), row
+    return np.concatenate([g.hashes for g in grams]), row
 
 
-def _scores(texts: pa.Array, ratios: np.ndarray) -> np.ndarray:
-    slot, row = _slots(texts, len(ratios))
+def _scores(texts: pa.Array, known: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    grams, row = _grams(texts)
     n = np.bincount(row, minlength=len(texts))
-    return np.bincount(row, ratios[slot], minlength=len(texts)) / np.maximum(n, 1)
+    return np.bincount(row, ratios[places(known, grams)], minlength=len(texts)) / np.maximum(n, 1)
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, slots: int = SLOTS, fit_rows: int = FIT_ROWS) -> QualityModel:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, most_grams: int = MOST_GRAMS, fit_rows: int = FIT_ROWS) -> QualityModel:
     """Count both multinomials and calibrate the threshold on labelled documents.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 trusted, 0 rejected, null unknown). At most
@@ -69,26 +74,45 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, slots: int = SLOTS, fi
               .join(F.broadcast(chosen), F.col("doc_id") == F.col("_labelled"), "left")
               .select("text", F.coalesce("_counted", F.lit(False)).alias("counted"), "_quality"))
 
-    def add(batch: pa.RecordBatch, counts: np.ndarray) -> None:
+    def grams(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         done, counted = 0, batch["counted"].to_numpy(zero_copy_only=False)
         for part in slices(batch["text"]):
-            slot, row = _slots(part, slots)
-            counts[0] += np.bincount(slot, minlength=slots)
-            counts[1] += np.bincount(slot[counted[done + row]], minlength=slots)
+            found, row = _grams(part)
+            trusted = counted[done + row]
+            yield 0, found[~trusted]
+            yield 1, found[trusted]
             done += len(part)
 
-    corpus, trusted = hashed_counts(marked.select("text", "counted"), slots, 2, add)
-    ratios = np.log((trusted + 1) / (trusted.sum() + slots)) - np.log((corpus + 1) / (corpus.sum() + slots))
-    if not trusted.any():
-        return QualityModel(np.zeros(slots), -np.inf)
+    # An n-gram is no more frequent than all that share its slot, so only those in well-filled slots need counts of their own.
+    slots = 4 * most_grams
+
+    def add(batch: pa.RecordBatch, counts: np.ndarray) -> None:
+        for kind, found in grams(batch):
+            counts[kind] += np.bincount((found % np.uint64(slots)).astype(np.int64), minlength=slots)
+
+    texts = marked.select("text", "counted")
+    filled = hashed_counts(texts, slots, 2, add)
+    totals = filled.sum(axis=1)
+    if not totals[1]:
+        return QualityModel(np.empty(0, np.uint64), np.zeros(1), -np.inf)
+    least = totals.sum() / most_grams
+    full = filled.sum(axis=0) >= least
+
+    def candidates(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        return ((kind, found[full[found % np.uint64(slots)]]) for kind, found in grams(batch))
+
+    known, counts = frequent_grams(texts, 2, least, candidates)
+    others, trusted = np.column_stack([counts, totals - counts.sum(axis=1)])
+    corpus = others + trusted
+    ratios = np.log((trusted + 1) / (trusted.sum() + len(trusted))) - np.log((corpus + 1) / (corpus.sum() + len(corpus)))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return by_slices(texts, pa.float64(), lambda part: pa.array(_scores(part, ratios)))
+        return by_slices(texts, pa.float64(), lambda part: pa.array(_scores(part, known, ratios)))
 
     held = marked.filter(F.col("_quality").isNotNull() & ~F.col("counted")).select("_quality", score("text").alias("score")).toArrow()
     quality, scores = held["_quality"].to_numpy(), held["score"].to_numpy()
-    return QualityModel(ratios, best_cut(scores, quality == 1, quality == 0))
+    return QualityModel(known, ratios, best_cut(scores, quality == 1, quality == 0))
 
 
 def _repeated_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +153,7 @@ def judge_quality(model: QualityModel) -> Column:
         # Bytes 10xxxxxx continue a character, so the others count characters.
         characters = np.concatenate([[0], np.cumsum(((data & 0xC0) != 0x80) & ~((data == 32) | ((data > 8) & (data < 14))))])
         symbols = np.concatenate([[0], np.cumsum(SYMBOLS[data])])
-        score = _scores(texts, model.ratios)
+        score = _scores(texts, model.known, model.ratios)
         failed = (n_words < 50) | (100 * n_repeat_words > 50 * n_words)
         columns = {
             "n_words": n_words,
