@@ -14,6 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that a task hands on at once.
+BATCH_ROWS = 1 << 16
+
 
 def hashed_counts(rows: DataFrame, slots: int, classes: int,
                   add: Callable[[pa.RecordBatch, np.ndarray], None]) -> np.ndarray:
@@ -25,7 +28,9 @@ def hashed_counts(rows: DataFrame, slots: int, classes: int,
         for batch in batches:
             add(batch, counts)
         used = np.flatnonzero(counts.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, counts[:, used])], ["slot", *names])
+        for start in range(0, len(used), BATCH_ROWS):
+            part = used[start:start + BATCH_ROWS]
+            yield pa.RecordBatch.from_arrays([pa.array(part), *map(pa.array, counts[:, part])], ["slot", *names])
 
     schema = ", ".join(f"{name} long" for name in ["slot", *names])
     sums = rows.mapInArrow(count, schema).groupBy("slot").agg(*[F.sum(n).alias(n) for n in names]).toArrow()

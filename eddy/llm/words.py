@@ -13,7 +13,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+#: Text that is worked on at once. Workers keep the memory of their largest arrays, which take many times as much.
+SLICE_BYTES = 1 << 20
 BLOCK_BYTES = 1 << 18
 
 WHITE_SPACE = np.zeros(256, dtype=bool)
