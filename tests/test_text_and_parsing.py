@@ -126,3 +126,12 @@ def test_rejected_events_are_replayed_once(spark, scratch):
         assert spark.read.parquet(f"{scratch}/side/replay").count() == 4
     lost = (False, None, None)
     assert got == {1: (True, "k", 5000), 2: (True, "k", 5000), 3: (True, "", 7), 9: (True, "K ", 12), 4: lost, 5: lost, 6: lost, 7: lost, 8: lost}
+
+
+def test_event_lines_are_split_and_matched_once(spark, capsys):
+    lines = spark.createDataFrame([(0, "a,5"), (1, "a,x"), (2, None)], "msg_offset long, line string")
+    events = records.valid(records.parse_timed_events(lines))
+    events.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("split("), plan.count("RLIKE")) == (1, 1)
+    assert [(r.key, r.epoch_ms) for r in events.collect()] == [("a", 5)]
