@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from eddy.plans import words
 from eddy.operators import lateness, scans, windows
 
 T0 = dt.datetime(2016, 4, 27, 11, 34, 0)
@@ -66,3 +67,11 @@ def test_sliding_and_tumbling_windows(spark):
     assert sliding == [(-5, 1), (0, 2), (5, 2), (10, 1)]
     tumbling = windows.windowed(df, [], "t", 5).agg(F.count(F.lit(1)).alias("n"))
     assert sorted(r.n for r in tumbling.collect()) == [1, 1, 1]
+
+
+def test_sliding_word_counts_are_dealt_to_more_tasks_as_text_grows(spark):
+    lines = spark.range(0, 4096, 1, 1).selectExpr(
+        "id as msg_offset", "timestamp_seconds(id div 100) as arrived_at", "concat('ok,w', id % 7) as line")
+    one, many = (words.sliding_counts(lines, task_bytes=size) for size in (1 << 20, 1 << 10))
+    assert many.rdd.getNumPartitions() == words.line_tasks(lines, 1 << 10) == 20
+    assert sorted(many.collect()) == sorted(one.collect())
