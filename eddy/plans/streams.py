@@ -19,6 +19,8 @@ from eddy.operators.joins import with_result_text
 from eddy.operators.lateness import with_event_time
 from eddy.operators.windows import windowed
 from eddy.plans import feeds
+from eddy.plans.words import line_tasks, spread_lines
+from eddy.sources.tables import read_table
 from eddy.streaming import aggregates, events, keyed, orders
 from eddy.streaming.runner import LiveRun
 from eddy.streaming.windows import open_windows
@@ -238,7 +240,9 @@ def stream_word_tumbling_totals(spark: SparkSession, data_dir: str, **how) -> Da
 def stream_word_sliding_counts(spark: SparkSession, data_dir: str, **how) -> DataFrame:
     """Count per word in 10 s windows of arrival every 5 s, reported again whenever it changes."""
     run = LiveRun(spark, data_dir, "stream_word_sliding_counts", **how)
-    words = aggregates.words_stream(run.feed(feeds.WORD_FEED), "arrived_at")
+    # A stream can't be measured before it runs; the lines stored so far tell how much text its first batch may hold.
+    lines = spread_lines(run.feed(feeds.WORD_FEED), line_tasks(read_table(spark, data_dir, feeds.WORD_FEED)))
+    words = aggregates.words_stream(lines, "arrived_at")
     run.batches(windowed(words, ["word"], "arrived_at", 10, 5).agg(F.count(F.lit(1)).alias("n")), run.emit, "update")
     return run.newest_updates("word string, window_start timestamp, window_end timestamp, n long", ["word", "window_start"])
 
