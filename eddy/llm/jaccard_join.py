@@ -2,8 +2,8 @@
 
 The Jaccard distance of sets is a metric, so a pivot's distances tell which documents can be close to each
 other. Unrelated texts all have distance 1, where no pivot tells them apart; documents therefore first
-meet in regions of sets that agree in a whole part, as any close pair does in one at least. From there the join
-goes region by region:
+meet in regions of sets that have one of their rarest shingles in common, as any close pair does. Most texts have
+enough shingles of their own to meet nobody, however large the corpus. From there the join goes region by region:
 
 1. Small regions are compared pair by pair.
 2. Of a larger one, the set that meets most others is the pivot. Sets close to it are linked to it, and so among themselves.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from eddy.llm.bit_filter import bit_filter, may_hold
 from eddy.llm.components import components
-from eddy.llm.shingles import PARITY_WORDS, parities, part_keys, set_keys, shingle_sets
+from eddy.llm.shingles import PARITY_WORDS, parities, rare_shingles, set_keys, shingle_sets
 from eddy.llm.words import slices
 from eddy.session import freed_shuffles, new_scratch_path, remove_folder, scratch_folder
 from eddy.sinks.tables import write_table
@@ -64,16 +64,23 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
     return _by_parts(docs, "doc_id long, n_shingles long, key long, key2 long, code long", step)
 
 
-def _regions(docs: DataFrame, size: int, percent: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """``region, code`` for the parts of every document's set, or of those parts that the filter ``wanted`` may hold."""
-    def step(_: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        sets = shingle_sets(texts, size)
-        parts = part_keys(sets, percent)
-        region, code = parts.hashes.view(np.int64), np.repeat(_codes(np.diff(sets.first), set_keys(sets)[0]), np.diff(parts.first))
-        if wanted is not None:
-            there = may_hold(wanted, region)
-            region, code = region[there], code[there]
-        return pa.RecordBatch.from_arrays([pa.array(region), pa.array(code)], ["region", "code"])
+def _shared_shingles(docs: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
+    """``shingle, n`` for shingles of several sets, from documents whose id the filter ``wanted`` may hold."""
+    def step(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        sets = shingle_sets(texts.filter(pa.array(may_hold(wanted, doc_ids.to_numpy()))), size)
+        found, n = np.unique(sets.hashes, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["shingle", "n"])
+
+    return _by_parts(docs, "shingle long, n long", step).groupBy("shingle").agg(F.sum("n").alias("n")).filter("n > 1")
+
+
+def _regions(docs: DataFrame, size: int, percent: int, wanted: np.ndarray, often: list[np.ndarray]) -> DataFrame:
+    """``region, code`` for the rarest shingles of the sets of documents whose id the filter ``wanted`` may hold."""
+    def step(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        sets = shingle_sets(texts.filter(pa.array(may_hold(wanted, doc_ids.to_numpy()))), size)
+        rare = rare_shingles(sets, percent, often)
+        code = np.repeat(_codes(np.diff(sets.first), set_keys(sets)[0]), np.diff(rare.first))
+        return pa.RecordBatch.from_arrays([pa.array(rare.hashes.view(np.int64)), pa.array(code)], ["region", "code"])
 
     return _by_parts(docs, "region long, code long", step)
 
@@ -117,16 +124,13 @@ def _possible(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
 
 
 def _first_pairs(docs: DataFrame, sets: DataFrame, size: int, percent: int, path: str) -> DataFrame:
-    """Pairs of sets that agree in a part: all pairs of small regions, those with the pivot of large ones.
-
-    Parts are many, and most belong to one document. They are found twice rather than stored, the second time only
-    those that several documents have.
-    """
-    counts = _regions(docs, size, percent).groupBy("region").count()
-    several = write_table(counts.filter("count > 1").select("region"), f"{path}/several")
-    parts = _regions(docs, size, percent, bit_filter(several))
+    """Pairs of sets that share one of their rarest shingles: all pairs of small regions, those with the pivot of large ones."""
+    wanted = bit_filter(sets.select("doc_id"))
+    shared = write_table(_shared_shingles(docs, size, wanted), f"{path}/shared")
+    often = [bit_filter(shared.filter(F.col("n") > least).select("shingle")) for least in (1, SMALL // 8, SMALL)]
+    parts = _regions(docs, size, percent, wanted, often)
     # A code can stand for several sets of one size; all of them go on.
-    members = write_table(parts.join(several, "region").distinct().join(sets.select("code", "set"), "code").select("region", "set"), f"{path}/members")
+    members = write_table(parts.distinct().join(sets.select("code", "set"), "code").select("region", "set"), f"{path}/members")
     sizes = write_table(members.groupBy("region").agg(F.count("*").alias("n")).filter("n > 1"), f"{path}/sizes")
     small = members.join(sizes.filter(F.col("n") <= SMALL), "region").select("region", "set")
     each = (small.join(small.withColumnRenamed("set", "pivot"), "region").filter("set > pivot")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+from eddy.llm.bit_filter import may_hold
 from eddy.llm.words import Words, mix, ngrams, words
 
 #: Sizes from one power of this number to the next are divided into as many parts.
@@ -48,6 +49,23 @@ def parities(sets: Words) -> np.ndarray:
     return found.view(np.int64)
 
 
+def rare_shingles(sets: Words, percent: int, often: list[np.ndarray]) -> Words:
+    """The rarest shingles of every set, of which any two sets that overlap by ``percent`` of their union share at least one.
+
+    ``often`` holds filters of the shingles found in several sets, in more, and so on. The order they give is the
+    same for all sets, and a set must share all its shingles but a few. So the first one it shares is among those few and the next.
+    Shingles that no other set has take up places there but are left out.
+    """
+    n = np.diff(sets.first)
+    row = np.repeat(np.arange(len(n)), n)
+    found = [may_hold(table, sets.hashes) for table in often]
+    level = np.where(found[0], 1 + sum(found[1:]), 0)
+    order = np.lexsort((sets.hashes, level, row))
+    place = np.arange(len(order)) - np.repeat(sets.first[:-1], n)
+    first = order[(place <= (n * (100 - percent) // 100)[row]) & found[0][order]]
+    return Words(sets.hashes[first], np.searchsorted(row[first], np.arange(len(n) + 1)))
+
+
 def _spare_parts(differ: int, least: int) -> int:
     """Parts beyond ``differ + 1``, so that sets of ``least`` shingles or more rarely have more empty parts than these."""
     spare = 2

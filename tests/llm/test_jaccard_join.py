@@ -77,3 +77,14 @@ def test_parts_of_very_large_sets():
     one, other, last = (keys.hashes[a:b] for a, b in zip(keys.first[:-1], keys.first[1:], strict=True))
     assert len(np.intersect1d(one, other))
     assert np.array_equal(last, part_keys(Words(small, np.array([0, 1000])), 90).hashes)
+
+
+def test_texts_with_a_common_passage_do_not_meet(spark, tmp_path):
+    passage = " ".join(f"p{i}" for i in range(30))
+    # Made-up texts: an own beginning before the same passage, and one close pair.
+    docs = [(d, " ".join(f"d{d}w{i}" for i in range(60)) + " " + passage) for d in range(80)]
+    docs.append((80, docs[0][1] + " end"))
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    signed = jaccard_join._signatures(frame, 3).withColumnRenamed("doc_id", "set")
+    pairs = jaccard_join._first_pairs(frame, signed.withColumn("doc_id", signed["set"]), 3, 90, str(tmp_path))
+    assert [(r["set"], r["pivot"]) for r in pairs.collect()] == [(80, 0)]
