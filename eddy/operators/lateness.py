@@ -55,6 +55,14 @@ def window_start_ms(epoch_ms: Column, size_ms: int) -> Column:
     return epoch_ms - F.pmod(epoch_ms, F.lit(size_ms))
 
 
+def sliding_starts_ms(epoch_ms: Column, size_ms: int, slide_ms: int) -> Column:
+    """The starts, in milliseconds, of all sliding windows that hold ``epoch_ms``."""
+    last_start = window_start_ms(epoch_ms, slide_ms)
+    first_start = window_start_ms(epoch_ms - size_ms, slide_ms) + slide_ms
+    # Windows shorter than their slide leave gaps, where a row has none.
+    return F.when(first_start <= last_start, F.sequence(first_start, last_start, F.lit(slide_ms).cast("bigint")))
+
+
 def label_late(events: DataFrame, chunk: Column, size_ms: int = 3_000, delay_ms: int = 10_000,
                order: str = "msg_offset", epoch_ms: str = "epoch_ms",
                seed_ms: Column | None = None) -> DataFrame:
@@ -89,11 +97,7 @@ def sliding_counts_with_delay(events: DataFrame, chunk: Column, key: str = "key"
     Windows start at multiples of ``slide_ms``, whatever their size.
     """
     traced = with_max_before(events, chunk, order, epoch_ms)
-    t = F.col(epoch_ms)
-    last_start = window_start_ms(t, slide_ms)
-    first_start = window_start_ms(t - size_ms, slide_ms) + slide_ms
-    # Windows shorter than their slide leave gaps, where a row has none.
-    starts = F.when(first_start <= last_start, F.sequence(first_start, last_start, F.lit(slide_ms).cast("bigint")))
+    starts = sliding_starts_ms(F.col(epoch_ms), size_ms, slide_ms)
     spread = traced.select(key, "max_before_ms", F.explode(starts).alias("_start"))
     closed = (F.col("_start") + size_ms) <= (F.col("max_before_ms") - delay_ms)
     counted = spread.filter(F.col("max_before_ms").isNull() | ~closed)

@@ -16,14 +16,12 @@ from pyspark.sql import functions as F
 from eddy.operators import keyed as windows_by_count
 from eddy.operators import records
 from eddy.operators.joins import with_result_text
-from eddy.operators.lateness import with_event_time
 from eddy.operators.windows import windowed
 from eddy.plans import feeds
 from eddy.plans.words import line_tasks, spread_lines
 from eddy.sources.tables import read_table
 from eddy.streaming import aggregates, events, keyed, orders
 from eddy.streaming.runner import LiveRun
-from eddy.streaming.windows import open_windows
 
 QUARANTINE_SCHEMA = "feed string, msg_offset long, line string, reason string"
 
@@ -156,7 +154,7 @@ def stream_bad_line_quarantine(spark: SparkSession, data_dir: str, **how) -> Dat
 
 
 def _event_batches(run: LiveRun, step: events.Step) -> None:
-    run.batches(aggregates.dedupe_messages(run.feed(feeds.EVENT_FEED)), events.event_batches(run.root, run.emit, step))
+    run.batches(aggregates.dedupe_messages(run.feed(feeds.EVENT_FEED, "msg_offset", "line")), events.event_batches(run.root, run.emit, step))
 
 
 def stream_split_late(spark: SparkSession, data_dir: str, **how) -> DataFrame:
@@ -198,16 +196,13 @@ def stream_event_window_listing(spark: SparkSession, data_dir: str, **how) -> Da
 def stream_delayed_event_sliding(spark: SparkSession, data_dir: str, **how) -> DataFrame:
     """Events per key in 10 s windows every 5 s, each reported once when a 5 s watermark has passed it.
 
-    Spark moves its watermark between micro-batches, so it can still count a row that a watermark moved after
-    every row would drop; it never drops one that would be on time. The end of input closes all windows.
+    The watermark moves between micro-batches, so a row can still count that a watermark moved after
+    every row would drop; none is dropped that would be on time. The end of input closes all windows.
     """
     run = LiveRun(spark, data_dir, "stream_delayed_event_sliding", **how)
-    parsed = records.parse_timed_events(run.feed(feeds.EVENT_FEED, "msg_offset", "line"))
-    valid = with_event_time(aggregates.dedupe_messages(records.valid(parsed)), "ts", "5 seconds")
-    counts = windowed(valid, ["key"], "ts", 10, 5).agg(F.count(F.lit(1)).alias("n"))
-    run.batches(counts, run.emit, rejects=_rejects(event=parsed))
+    _event_batches(run, events.sliding_step(run.root, run.emit))
     closed = run.output("key string, window_start timestamp, window_end timestamp, n long")
-    return closed.unionByName(open_windows(spark, f"{run.root}/checkpoint", ["key"], ["n"]))
+    return closed.unionByName(events.last_sliding_counts(spark, run.root, run.last_batch()))
 
 
 # Words and readings in windows of arrival

@@ -28,11 +28,14 @@ def event_batches(root: str, emit: Emit, step: Step):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = records.parse_timed_events(batch).persist()
+        parsed = records.parse_timed_events(batch)
+        # Several passes follow, of which only the first reads text, that of rejected lines.
+        text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+        parsed = parsed.select("msg_offset", text, "key", "epoch_ms", "reason").persist()
         emit(records.quarantined(parsed, "event"), batch_id, "quarantine")
         before = newest.after(spark, batch_id - 1).agg(F.max("max_ms")).first()[0]
         top = max((t for t in (before, parsed.agg(F.max("epoch_ms")).first()[0]) if t is not None), default=None)
-        events = records.valid(parsed).select("msg_offset", "arrived_at", "key", "epoch_ms", "ts")
+        events = records.valid(parsed).select("msg_offset", "key", "epoch_ms", F.timestamp_millis("epoch_ms").alias("ts"))
         step(events, F.lit(before).cast("long"), top, batch_id)
         newest.write(batch_id, spark.createDataFrame([(top,)], "max_ms long").coalesce(1))
         parsed.unpersist()
@@ -93,6 +96,42 @@ def last_windows(spark: SparkSession, root: str, batch_id: int | None) -> DataFr
     return lateness.list_window_events(_open_rows(root).after(spark, batch_id))
 
 
+def _open_counts(root: str) -> Carried:
+    return Carried(root, "open", "key string, start_ms long, n long")
+
+
+def _counted_windows(counts: DataFrame, size_ms: int) -> DataFrame:
+    """Add up partial counts per key and window."""
+    return counts.groupBy("key", "start_ms").agg(F.sum("n").alias("n")).select(
+        "key", F.timestamp_millis("start_ms").alias("window_start"), F.timestamp_millis(F.col("start_ms") + size_ms).alias("window_end"), "n")
+
+
+def sliding_step(root: str, emit: Emit, size_ms: int = 10_000, slide_ms: int = 5_000, delay_ms: int = 5_000) -> Step:
+    """Events per key and sliding window, each window emitted once the watermark has passed its end.
+
+    The watermark moves between batches: an event is left out of the windows that were closed before its batch.
+    Only the counts of windows still open are carried over.
+    """
+    opened = _open_counts(root)
+
+    def step(events: DataFrame, before: Column, top: int | None, batch_id: int) -> None:
+        end = F.col("start_ms") + size_ms
+        starts = lateness.sliding_starts_ms(F.col("epoch_ms"), size_ms, slide_ms)
+        fresh = events.select("key", F.explode(starts).alias("start_ms"), F.lit(1).cast("long").alias("n"))
+        fresh = fresh.filter(before.isNull() | (end > before - delay_ms))
+        counts = fresh.unionByName(opened.after(events.sparkSession, batch_id - 1))
+        closed = F.lit(False) if top is None else end <= top - delay_ms
+        emit(_counted_windows(counts.filter(closed), size_ms), batch_id)
+        opened.write(batch_id, counts.filter(~closed).groupBy("key", "start_ms").agg(F.sum("n").alias("n")))
+
+    return step
+
+
+def last_sliding_counts(spark: SparkSession, root: str, batch_id: int | None, size_ms: int = 10_000) -> DataFrame:
+    """Counts of the sliding windows still open after ``batch_id``, if no more rows come."""
+    return _counted_windows(_open_counts(root).after(spark, batch_id), size_ms)
+
+
 def _open_sessions(root: str, key: str) -> Carried:
     return Carried(root, "open", f"{key} string, s timestamp, e timestamp, n long")
 

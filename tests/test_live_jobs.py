@@ -80,6 +80,18 @@ def test_delayed_sliding_windows_lose_no_event_on_time(spark, sf0001, scratch):
     assert all(on_time.get(w, 0) <= n <= every[w] for w, n in got.items())
 
 
+def test_delayed_sliding_windows_keep_only_open_counts(spark, scratch):
+    lines = [(0, "a,-100000"), (1, "a,-99999"), (2, "b,2000"), (3, "a,60000"), (3, "a,60000"), (4, "bad")]
+    at = F.lit("2026-05-04 00:00:00").cast("timestamp").alias("arrived_at")
+    spark.createDataFrame(lines, "msg_offset long, line string").select("msg_offset", at, "line").coalesce(1).write.parquet(f"{scratch}/data/event_feed.parquet")
+    got = streams.stream_delayed_event_sliding(spark, f"{scratch}/data", root=f"{scratch}/job")
+    found = {(r.key, r.s): r.n for r in got.select("key", F.unix_seconds("window_start").alias("s"), "n").collect()}
+    assert found == {("a", -105): 2, ("a", -100): 2, ("b", -5): 1, ("b", 0): 1, ("a", 55): 1, ("a", 60): 1}
+    # Spark's own state holds the seen offsets; windows that are still open are all that is carried besides.
+    assert list_names(spark, f"{scratch}/job/checkpoint/state") == ["0"]
+    assert sorted(spark.read.parquet(f"{scratch}/job/open/batch_id=0").select("start_ms").toPandas()["start_ms"]) == [55_000, 60_000]
+
+
 def test_a_repeated_batch_changes_nothing(spark, scratch):
     pairs = [(f"o{i}", i, i, "2026-05-04 00:00:00", "2026-05-04 00:00:01") for i in range(9)]
     schema = "order_id string, item_offset long, detail_offset long, item_logged_at string, detail_logged_at string"
