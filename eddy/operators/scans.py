@@ -27,14 +27,16 @@ def offset_chunk(order: str | Column, size: int = DEFAULT_CHUNK) -> Column:
 
 
 def running_sums(df: DataFrame, keys: list[str], order: list[str | Column], chunk: Column,
-                 measures: dict[str, Column], seeds: DataFrame | None = None, with_totals: bool = False) -> DataFrame:
+                 measures: dict[str, Column], seeds: DataFrame | None = None, with_totals: bool = False,
+                 tasks: int | None = None) -> DataFrame:
     """Add, per key, the running sum of each measure through the current row.
 
     ``measures`` maps an output name to a per-row numeric expression that is
     never null (wrap nullable values in ``coalesce``). Order columns must give
     a total order within a key. ``seeds`` has at most one row per key, with sums of rows before
     ``df`` in columns named like the measures. ``with_totals`` adds the sum over
-    all rows of the key as ``<name>_total``, seeds included.
+    all rows of the key as ``<name>_total``, seeds included. With ``tasks``, rows are
+    dealt to that many tasks rather than to the session's shuffle partitions.
 
     Chunk totals are aggregated map-side straight from the input, prefix-summed
     per key over the chunk table, joined back on (key, chunk), and a single
@@ -58,6 +60,8 @@ def running_sums(df: DataFrame, keys: list[str], order: list[str | Column], chun
         *[(F.coalesce(F.sum(f"_c_{n}").over(before), F.lit(0)) + F.col(f"_s_{n}")).alias(f"_carry_{n}") for n in measures],
         *[(F.sum(f"_c_{n}").over(of_key) + F.col(f"_s_{n}")).alias(f"{n}_total") for n in measures if with_totals],
     )
+    if tasks:
+        base = base.repartition(tasks, "_key", "_chunk")
     joined = base.join(carry, (F.col("_key") == F.col("_k")) & (F.col("_chunk") == F.col("_k_chunk")))
     inner_w = (Window.partitionBy("_key", "_chunk").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -69,9 +73,10 @@ def running_sums(df: DataFrame, keys: list[str], order: list[str | Column], chun
 
 
 def row_numbers(df: DataFrame, keys: list[str], order: list[str | Column], chunk: Column,
-                name: str = "rn", seeds: DataFrame | None = None, with_totals: bool = False) -> DataFrame:
+                name: str = "rn", seeds: DataFrame | None = None, with_totals: bool = False,
+                tasks: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... per key in order (a two-level ``row_number``)."""
-    return running_sums(df, keys, order, chunk, {name: F.lit(1).cast("bigint")}, seeds, with_totals)
+    return running_sums(df, keys, order, chunk, {name: F.lit(1).cast("bigint")}, seeds, with_totals, tasks)
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], chunk: Column, columns: list[str], name: str) -> DataFrame:

@@ -60,6 +60,13 @@ def test_sessions_across_chunks_match_brute_force(spark):
     assert got == sorted(expected)
 
 
+def test_row_numbers_are_dealt_to_the_given_tasks(spark):
+    df, chunk = spark.range(0, 3000, 1, 3).selectExpr("id % 5 as key", "id"), scans.offset_chunk("id", 100)
+    plain, dealt = (scans.row_numbers(df, ["key"], ["id"], chunk, tasks=tasks) for tasks in (None, 13))
+    assert dealt.rdd.getNumPartitions() == 13
+    assert sorted(dealt.collect()) == sorted(plain.collect())
+
+
 def test_sliding_and_tumbling_windows(spark):
     df = spark.createDataFrame([("a", T0 + dt.timedelta(seconds=s)) for s in (1, 6, 12)], "word string, t timestamp")
     sliding = sorted(((r.window_start - T0).seconds if r.window_start >= T0 else -(T0 - r.window_start).seconds, r.n)
