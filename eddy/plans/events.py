@@ -21,18 +21,14 @@ WINDOW_MS = 3_000
 DELAY_MS = 10_000
 
 
-def _chunk():
-    return scans.offset_chunk("msg_offset")
-
-
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``msg_offset, arrived_at, key, epoch_ms, ts`` of the valid events."""
-    return feeds.valid_events(spark, data_dir).select("msg_offset", "arrived_at", "key", "epoch_ms", "ts")
+    """``msg_offset, arrived_at, key, epoch_ms, ts`` of the valid events, and the ``chunk`` of offsets that shares a task."""
+    return feeds.valid_events(spark, data_dir).select("msg_offset", "arrived_at", "key", "epoch_ms", "ts", "chunk")
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with ``window_start, window_end, max_ts_before, is_late``."""
-    return lateness.label_late(events(spark, data_dir), _chunk(), WINDOW_MS, DELAY_MS)
+    return lateness.label_late(events(spark, data_dir), F.col("chunk"), WINDOW_MS, DELAY_MS)
 
 
 def _side_folder(spark: SparkSession, data_dir: str, side_outputs: str | None) -> str:
@@ -50,7 +46,7 @@ def parse_timed_events(spark: SparkSession, data_dir: str, side_outputs: str | N
 
 def watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every event: the largest event time so far (any key) and the watermark 10 s behind."""
-    traced = lateness.watermark_trace(events(spark, data_dir), _chunk(), DELAY_MS)
+    traced = lateness.watermark_trace(events(spark, data_dir), F.col("chunk"), DELAY_MS)
     return traced.select("msg_offset", "key", "ts", "max_ts", "watermark")
 
 
@@ -184,7 +180,7 @@ def delayed_event_sliding_job(spark: SparkSession, data_dir: str, side_outputs:
     Rejected lines go to the table ``quarantine`` under ``side_outputs``, or a new folder.
     """
     _side_folder(spark, data_dir, side_outputs)
-    return lateness.sliding_counts_with_delay(events(spark, data_dir), _chunk(), "key",
+    return lateness.sliding_counts_with_delay(events(spark, data_dir), F.col("chunk"), "key",
                                               10_000, 5_000, 5_000)
 
 
@@ -251,7 +247,7 @@ def top_event_keys(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
 
 def event_sessions_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time sessions per key with a 5 s gap, over all valid events."""
-    return windows.sessions(events(spark, data_dir), ["key"], "ts", 5)
+    return windows.sessions(events(spark, data_dir), ["key"], "ts", 5, tasks=feeds.event_tasks(spark, data_dir))
 
 
 def event_rate_anomaly(spark: SparkSession, data_dir: str, history_minutes: int = 60,

@@ -5,8 +5,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from eddy.plans import words
+from eddy.plans import feeds, words
 from eddy.operators import lateness, scans, windows
+from eddy.sources.tables import read_table
 
 T0 = dt.datetime(2016, 4, 27, 11, 34, 0)
 
@@ -67,6 +68,18 @@ def test_row_numbers_are_dealt_to_the_given_tasks(spark):
     assert sorted(dealt.collect()) == sorted(plain.collect())
 
 
+def test_sessions_are_dealt_to_the_given_tasks(spark):
+    df = spark.range(0, 3000, 1, 3).selectExpr("id % 5 as key", "timestamp_millis(id * id) as t")
+    plain, dealt = (windows.sessions(df, ["key"], "t", 5, 60_000_000, tasks=tasks) for tasks in (None, 13))
+    assert dealt.rdd.getNumPartitions() == 13
+    assert sorted(dealt.collect()) == sorted(plain.collect())
+
+
+def test_event_tasks_grow_with_the_feed(spark, sf0001):
+    rows = read_table(spark, sf0001, feeds.EVENT_FEED).count()
+    assert feeds.event_tasks(spark, sf0001, 10) == -(-rows // 10) > feeds.event_tasks(spark, sf0001)
+
+
 def test_sliding_and_tumbling_windows(spark):
     df = spark.createDataFrame([("a", T0 + dt.timedelta(seconds=s)) for s in (1, 6, 12)], "word string, t timestamp")
     sliding = sorted(((r.window_start - T0).seconds if r.window_start >= T0 else -(T0 - r.window_start).seconds, r.n)
