@@ -203,6 +203,8 @@ def late_window_correction(spark: SparkSession, data_dir: str, table: str | None
         F.count(F.when(F.col("is_late"), 1)).alias("late"),
         F.count(F.lit(1)).alias("total"),
     )
+    # Both the merge and the caller read the counts.
+    out = write_table(out, f"{new_scratch_path(spark, 'corrected-counts')}/counts")
     merge_latest(out, table, ["key", "window_start"], F.current_timestamp())
     return out
 

@@ -52,3 +52,8 @@ def test_pairing_reads_each_feed_once(spark, sf0001):
     df.collect()
     plan = plan_of(df)
     assert "ReusedExchange" in plan
+
+
+def test_corrected_window_counts_are_computed_once(spark, sf0001):
+    plan = plan_of(events.late_window_correction(spark, sf0001))
+    assert "Aggregate" not in plan and "Window" not in plan
