@@ -8,9 +8,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from eddy.llm import url_filter
 from eddy.llm.gram_counts import frequent_grams, places
 from eddy.llm.quality_rules import QualityModel, fit_quality_model, judge_quality
-from eddy.llm.url_filter import ORDER, SMOOTHING, filter_urls, fit_url_model, url_score
+from eddy.llm.url_filter import ORDER, SMOOTHING, filter_urls, fit_url_model, url_score, with_scores
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -103,6 +104,23 @@ def test_url_scores_equal_plain_ones(spark):
         assert got[url] == pytest.approx(_plain_score(url, learned), abs=1e-9)
 
 
+def test_rare_runs_count_in_url_scores(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "BLOCK_BYTES", 200)
+    rows = [(f"http://{'shop' if i % 2 else 'news'}{i % 7}.example/{'é' * (i % 3)}{i * i}", i % 2 == 0) for i in range(60)]
+    decided = spark.createDataFrame(rows, "url string, accepted boolean").repartition(3)
+    held = {r.url for r in decided.selectExpr("url", "pmod(xxhash64(url), 5) = 0 as held").filter("held").collect()}
+    learned = {kind: [u.encode() for u, accepted in rows if accepted == kind and u not in held] for kind in (False, True)}
+    # So few runs are held in memory that most are looked up.
+    model, whole = fit_url_model(decided, 50), fit_url_model(decided)
+    assert 0 < len(model.known) < model.rare.count()
+    assert model.threshold == whole.threshold
+    asked = [None, "", "x", *[url for url, _ in rows], rows[3][0], "http://new.example/ü"]
+    got = with_scores(spark.createDataFrame(list(enumerate(asked)), "page_id long, url string"), model).collect()
+    assert sorted(r.page_id for r in got) == list(range(len(asked)))
+    for row in got:
+        assert row.score == pytest.approx(_plain_score(row.url or "", learned), abs=1e-9)
+
+
 def test_no_pages_and_very_long_urls(spark):
     schema = "page_id long, url string, host string"
     assert filter_urls(spark.createDataFrame([], schema)).count() == 0
